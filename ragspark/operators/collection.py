@@ -50,12 +50,16 @@ def collection_state(rows: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def latest_state(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Compaction: each id keeps its valid row of the latest ``added_at``, then batch, then smallest text."""
+    """Compaction: each id keeps its valid row of the latest ``added_at``, then batch, then smallest text.
+
+    The kept row's ``added_at`` is returned with it, so the result can be stored again.
+    """
     valid = valid_rows(rows, settings)
     order = F.struct((-F.unix_micros(F.col("added_at").cast("timestamp"))).alias("a"), (-F.col("batch_id")).alias("b"),
                      F.col("text"), F.col("embedding"), F.col("chunk_no"), F.col("doc_id"))
-    win = valid.groupBy("collection", "chunk_id").agg(F.min_by(_row_struct(), order).alias("_w"))
-    return win.select(*[F.col(f"_w.{c}").alias(c) for c in STATE_COLUMNS])
+    cols = STATE_COLUMNS + ["added_at"]
+    win = valid.groupBy("collection", "chunk_id").agg(F.min_by(F.struct(*cols), order).alias("_w"))
+    return win.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
 def new_rows(batch: DataFrame, state: DataFrame, settings: DataFrame) -> DataFrame:
