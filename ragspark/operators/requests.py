@@ -29,10 +29,10 @@ def embedding_batches(items: DataFrame, id_col: str, text_col: str, batch_size:
         raise ValueError("batch_size must be at least 1")
     spark = items.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shard = F.pmod(F.xxhash64(F.col(id_col)), F.lit(shards))
+    shard = F.pmod(F.xxhash64(F.col("_id")), F.lit(shards))
     keyed = items.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).withColumn("_shard", shard)
     keyed = keyed.repartition(shards, "_shard")
-    distinct = keyed.groupBy("_shard", "_id", "_text").agg()
+    distinct = keyed.select("_shard", "_id", "_text").distinct()
     pos = F.row_number().over(Window.partitionBy("_shard").orderBy("_id", "_text")) - 1
     numbered = distinct.withColumn("_pos", pos)
     numbered = numbered.withColumn("_batch", F.floor(F.col("_pos") / batch_size).cast("long"))
