@@ -192,3 +192,23 @@ SELECT collection, chunk_id, batch_id, added_at FROM chunk_store WHERE collectio
 """
 
 CHUNKS_TO_EMBED_SKIP_SQL = "SELECT DISTINCT chunk_id FROM chunk_store WHERE collection = 'kb_docs'"
+
+
+def load_or_build(spark: SparkSession, data_dir: str, name: str = "commit_fields", store_root: str | None = None) -> DataFrame:
+    """Reuse a collection that holds stored rows; otherwise build it from the fields-shape commit log.
+
+    ``built`` tells which happened. Empty input writes nothing and returns no rows.
+    """
+    from ragspark.plans import indexing
+
+    stored = stored_rows(spark, data_dir).filter(F.col("collection") == F.lit(name))
+    if not stored.isEmpty():
+        rows = load_collection(spark, data_dir, name)
+        return rows.select("chunk_id", "doc_id", "text", "metadata", F.lit(False).alias("built"))
+    empty = spark.createDataFrame([], "chunk_id string, doc_id string, text string, metadata map<string,string>, built boolean")
+    if read_table(spark, data_dir, "commit_log_a").isEmpty():
+        return empty
+    root = store_root or run_dir(spark, "load_or_build")
+    indexing.index_commit_log_a(spark, data_dir, name, store_root=root)
+    built = indexing.stored_chunks(spark, root, name)
+    return built.select("chunk_id", "doc_id", "text", "metadata", F.lit(True).alias("built"))

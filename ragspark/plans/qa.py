@@ -89,7 +89,11 @@ def whole_document_hits(spark: SparkSession, data_dir: str, questions: DataFrame
                         embedder=DEFAULT_EMBEDDER) -> DataFrame:
     """``key``, ``hit_doc_ids`` and ``prompt`` for questions (``key``, ``question``, ``embedding``)
     answered from the ``k`` nearest whole documents, ties broken by smaller doc_id."""
-    docs = embedded_documents(spark, data_dir, work, embedder)
+    return document_prompts(embedded_documents(spark, data_dir, work, embedder), questions, key, k, embedder)
+
+
+def document_prompts(docs: DataFrame, questions: DataFrame, key: str, k: int = 3, embedder=DEFAULT_EMBEDDER) -> DataFrame:
+    """Prompts from the ``k`` nearest of the embedded whole documents ``docs`` (``doc_id``, ``text``, ``embedding``)."""
     hits = nearest(_with_settings(questions, "cosine", embedder.dim), docs, k=k, query_key=key, group_col=None,
                    entry_cols=["doc_id"], order_cols=["doc_id"], decimals=6)
     hits = hits.join(docs.select("doc_id", "text"), "doc_id")
@@ -117,18 +121,18 @@ def ask_texts(spark: SparkSession, data_dir: str, k: int = 3, embedder=DEFAULT_E
     return materialize(answered.select("query_id", "hit_doc_ids", "prompt", "response", "error"), f"{work}/answers")
 
 
-def _sources(hits: DataFrame, key: str, fields: dict[str, Column]) -> DataFrame:
+def ranked_sources(hits: DataFrame, key: str, fields: dict[str, Column]) -> DataFrame:
     """``key`` and ``sources``: hit structs of ``fields`` sorted by rank."""
     items = F.struct(F.col("rank").cast("int").alias("rank"), *[c.alias(n) for n, c in fields.items()])
     by_rank = F.array_sort(F.collect_list(items), lambda a, b: a["rank"] - b["rank"])
     return hits.groupBy(key).agg(by_rank.alias("sources"))
 
 
-def _meta(key: str) -> Column:
+def meta_or_na(key: str) -> Column:
     return F.when(F.map_contains_key(F.col("metadata"), F.lit(key)), F.col("metadata")[key]).otherwise(F.lit("N/A"))
 
 
-def _context_prompts(hits: DataFrame, questions: DataFrame, key: str = "query_id") -> DataFrame:
+def context_prompts(hits: DataFrame, questions: DataFrame, key: str = "query_id") -> DataFrame:
     """``key`` and ``prompt``: the question wrapped with its hit texts in rank order."""
     lists = hits.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("_h"))
     joined = questions.select(key, "question").join(lists, key, "left")
@@ -136,7 +140,7 @@ def _context_prompts(hits: DataFrame, questions: DataFrame, key: str = "query_id
     return joined.select(key, prompt_expr(F.col("question"), context).alias("prompt"))
 
 
-def _search_chunks(questions: DataFrame, chunks: DataFrame, k: int, embedder) -> DataFrame:
+def search_chunks(questions: DataFrame, chunks: DataFrame, k: int, embedder) -> DataFrame:
     """Hits of questions in a chunk collection by cosine, ties broken by doc_id then chunk_no."""
     hits = nearest(_with_settings(questions, "cosine", embedder.dim),
                    chunks.select("chunk_id", "doc_id", "chunk_no", "embedding"), k=k, group_col=None,
@@ -154,11 +158,11 @@ def ask_commit_log_c(spark: SparkSession, data_dir: str, k: int = 3, embedder=DE
     work = run_dir(spark, "ask_commit_log_c")
     chunks = indexing.index_commit_log_c(spark, data_dir, embedder, store_root=f"{work}/store")
     questions = embedded_questions(spark, data_dir, work, embedder)
-    hits = materialize(_search_chunks(questions, chunks, k, embedder), f"{work}/hits")
-    sources = _sources(hits, "query_id", {
-        "score": F.round("score", 4), "commit_hash": _meta("commit_hash"), "author": _meta("author"),
-        "date": _meta("date"), "snippet": snippet(F.col("text"), 500, "always")})
-    prompts = _context_prompts(hits, questions)
+    hits = materialize(search_chunks(questions, chunks, k, embedder), f"{work}/hits")
+    sources = ranked_sources(hits, "query_id", {
+        "score": F.round("score", 4), "commit_hash": meta_or_na("commit_hash"), "author": meta_or_na("author"),
+        "date": meta_or_na("date"), "snippet": snippet(F.col("text"), 500, "always")})
+    prompts = context_prompts(hits, questions)
     answered = generate(prompts, "prompt", service, shape="chat", max_tokens=256)
     out = answered.join(sources, "query_id", "left")
     empty = F.array().cast(sources.schema["sources"].dataType)
@@ -179,9 +183,9 @@ def ask_commit_log_a(spark: SparkSession, data_dir: str, k: int = 3, embedder=DE
     indexing.index_commit_log_a(spark, data_dir, collection, embedder=embedder, store_root=root)
     chunks = indexing.stored_chunks(spark, root, collection)
     questions = embedded_questions(spark, data_dir, work, embedder)
-    hits = materialize(_search_chunks(questions, chunks, k, embedder), f"{work}/hits")
-    sources = _sources(hits, "query_id", {
-        "score": F.round("score", 4), "commit_hash": _meta("commit_hash"), "author_name": _meta("author_name"),
+    hits = materialize(search_chunks(questions, chunks, k, embedder), f"{work}/hits")
+    sources = ranked_sources(hits, "query_id", {
+        "score": F.round("score", 4), "commit_hash": meta_or_na("commit_hash"), "author_name": meta_or_na("author_name"),
         "snippet": snippet(F.col("text"), 200, "always")})
     answers = _compact_answers(hits, questions, generator)
     out = questions.select("query_id").join(answers, "query_id", "left").join(sources, "query_id", "left")
@@ -209,7 +213,7 @@ def _compact_answers(hits: DataFrame, questions: DataFrame, generator) -> DataFr
 
 
 def _query_hits(spark: SparkSession, data_dir: str, k: int = 3) -> tuple[DataFrame, DataFrame]:
-    hits = attach_sources(spark, data_dir, k)
+    hits = attachranked_sources(spark, data_dir, k)
     questions = to_questions(spark, data_dir).select("query_id", "question")
     return hits, questions
 
@@ -243,10 +247,10 @@ def ask_directory(spark: SparkSession, data_dir: str, k: int = 3, embedder=DEFAU
     indexing.index_directory(spark, data_dir, embedder=embedder, store_root=f"{work}/store")
     chunks = indexing.stored_chunks(spark, f"{work}/store", "kb_docs")
     questions = embedded_questions(spark, data_dir, work, embedder)
-    hits = materialize(_search_chunks(questions, chunks, k, embedder), f"{work}/hits")
+    hits = materialize(search_chunks(questions, chunks, k, embedder), f"{work}/hits")
     paths = hits.groupBy("query_id").agg(F.array_sort(F.collect_list(
         F.struct("rank", F.col("metadata")["file_path"].alias("path")))).alias("_p"))
-    prompts = _context_prompts(hits, questions)
+    prompts = context_prompts(hits, questions)
     answered = generate(prompts, "prompt", service, shape="records", max_tokens=512, temperature=0.7)
     out = answered.join(paths, "query_id", "left")
     return materialize(out.select("query_id", "response", "error", F.coalesce(
@@ -257,15 +261,15 @@ def ask_directory(spark: SparkSession, data_dir: str, k: int = 3, embedder=DEFAU
 def ask_with_sources(spark: SparkSession, data_dir: str, k: int = 5, service=DEFAULT_SERVICE) -> DataFrame:
     """Each cached question vector answered from its five nearest stored chunks, with ranked sources."""
     work = run_dir(spark, "ask_with_sources")
-    hits = materialize(attach_sources(spark, data_dir, k), f"{work}/hits")
-    sources = _sources(hits, "query_id", {"chunk_id": F.col("chunk_id"), "doc_id": F.col("doc_id"),
+    hits = materialize(attachranked_sources(spark, data_dir, k), f"{work}/hits")
+    sources = ranked_sources(hits, "query_id", {"chunk_id": F.col("chunk_id"), "doc_id": F.col("doc_id"),
                                           "score": F.col("score"), "text": F.col("text"),
                                           "metadata": F.col("metadata")})
     vectors = read_table(spark, data_dir, "query_vectors").filter(F.col("embedding").isNotNull()).select(
         "query_id", "collection")
     asked = read_table(spark, data_dir, "questions").select("query_id", "question").dropDuplicates(["query_id"])
     base = vectors.join(asked, "query_id", "left")
-    prompts = _context_prompts(hits, base.withColumn("question", F.coalesce("question", F.lit(""))))
+    prompts = context_prompts(hits, base.withColumn("question", F.coalesce("question", F.lit(""))))
     answered = generate(prompts, "prompt", service, shape="prompt", max_tokens=1000, temperature=0.7)
     out = base.join(sources, "query_id", "left").join(answered.select("query_id", "response"), "query_id", "left")
     empty = F.array().cast(sources.schema["sources"].dataType)
