@@ -1,8 +1,11 @@
 """Chunkers: cut texts into overlapping pieces of bounded token count.
 
-``chunk_tokens`` is a pure DataFrame expression: windows of ``size`` tokens
-with stride ``size - overlap``; each window's text is the original substring
-from its first token to its last, inner white space kept.
+``chunk_tokens`` cuts windows of ``size`` tokens with stride ``size - overlap``;
+each window's text is the original substring from its first token to its
+last, inner white space kept. Finding token spans is a regex scan of each
+text, which Python's engine does about ten times faster than the JVM's
+``regexp_extract_all`` on long texts, so both chunkers run as small helpers
+over Arrow batches while Spark spreads the texts over tasks.
 
 ``chunk_sentences`` packs whole sentences greedily up to ``size`` tokens and
 repeats whole trailing sentences (at most ``overlap`` tokens) at the start of
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ragspark.functions.text import TOKEN_PATTERN, TOKEN_RE, tokens
+from ragspark.functions.text import TOKEN_RE
+from ragspark.operators.partitioning import balanced
 
 
 def _check(size: int, overlap: int) -> None:
@@ -33,27 +37,59 @@ def chunk_tokens(df: DataFrame, text_col: str = "text", size: int = 512, overlap
 
     Output: the ``keep`` columns (default: all but ``text_col``), ``chunk_no``
     (int, from 0), ``n_tokens`` (int) and ``text``. Texts without tokens give
-    no chunks.
+    no chunks. Window j covers tokens ``j * (size - overlap)`` up to
+    ``min(j * (size - overlap) + size, n) - 1``; its text runs from the first
+    character of its first token to the last character of its last token.
     """
     _check(size, overlap)
+    return _explode_chunks(df, text_col, keep, lambda text: window_spans(text, size, overlap))
+
+
+def window_spans(text: str | None, size: int, overlap: int) -> list[tuple[int, int, int]]:
+    """(first_char, end_char, n_tokens) of each token window of ``text``."""
+    if not text:
+        return []
+    toks = [(m.start(), m.end()) for m in TOKEN_RE.finditer(text)]
     stride = size - overlap
+    out = []
+    for j in range(window_count(len(toks), size, overlap)):
+        first = j * stride
+        last = min(first + size, len(toks)) - 1
+        out.append((toks[first][0], toks[last][1], last - first + 1))
+    return out
+
+
+def _explode_chunks(df: DataFrame, text_col: str, keep: list[str] | None, spans) -> DataFrame:
+    """One row per span of each text: ``keep`` columns, ``chunk_no``, ``n_tokens`` and the span's text.
+
+    Cutting is a per-text scan, run in Arrow batches; Spark spreads the texts.
+    """
     keep = [c for c in (keep if keep is not None else df.columns) if c != text_col]
-    src = df.select(*keep, F.col(text_col).alias("_text"))
-    src = src.withColumn("_toks", tokens(F.col("_text"))).withColumn("_n", F.size("_toks"))
-    src = src.filter(F.col("_n") > 0)
-    # Separator pieces around the tokens: n + 1 strings, leading and trailing included.
-    seps = F.split(F.col("_text"), TOKEN_PATTERN, -1)
-    pieces = F.zip_with(F.col("_toks"), F.slice(seps, 2, F.col("_n")), lambda t, s: F.concat(t, F.coalesce(s, F.lit(""))))
-    n_chunks = F.lit(1) + F.ceil(F.greatest(F.col("_n") - size, F.lit(0)) / F.lit(stride)).cast("int")
-    src = src.withColumn("_pieces", pieces)
-    exploded = src.select(*keep, "_toks", "_pieces", "_n",
-                          F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk_no"))
-    start = F.col("chunk_no") * stride
-    last = F.least(start + size, F.col("_n")) - 1
-    count = last - start + 1
-    text = F.concat(F.array_join(F.slice("_pieces", start + 1, count - 1), ""), F.element_at("_toks", last + 1))
-    return exploded.select(*keep, F.col("chunk_no").cast("int").alias("chunk_no"),
-                           count.cast("int").alias("n_tokens"), text.alias("text"))
+    src = balanced(df.select(*keep, F.col(text_col).alias("_text")))
+    key_fields = [f for f in src.schema.fields if f.name in keep]
+    out_schema = T.StructType(key_fields + [
+        T.StructField("chunk_no", T.IntegerType()),
+        T.StructField("n_tokens", T.IntegerType()),
+        T.StructField("text", T.StringType()),
+    ])
+
+    def split_batches(batches):
+        for pdf in batches:
+            rows = {c: [] for c in keep}
+            nos, counts, texts = [], [], []
+            columns = {c: pdf[c].tolist() for c in pdf.columns}
+            for i, text in enumerate(columns["_text"]):
+                for no, (start, end, n) in enumerate(spans(text)):
+                    for c in keep:
+                        rows[c].append(columns[c][i])
+                    nos.append(no)
+                    counts.append(n)
+                    texts.append(text[start:end])
+            out = pd.DataFrame({**rows, "chunk_no": pd.Series(nos, dtype="int32"),
+                                "n_tokens": pd.Series(counts, dtype="int32"), "text": pd.Series(texts, dtype=object)})
+            yield out[[f.name for f in out_schema.fields]]
+
+    return src.mapInPandas(split_batches, out_schema)
 
 
 def window_count(n: int, size: int, overlap: int) -> int:
@@ -134,29 +170,4 @@ def chunk_sentences(df: DataFrame, text_col: str = "text", size: int = 512, over
                     keep: list[str] | None = None) -> DataFrame:
     """Explode each row into sentence-packed chunks (``chunk_no``, ``n_tokens``, ``text``)."""
     _check(size, overlap)
-    keep = [c for c in (keep if keep is not None else df.columns) if c != text_col]
-    src = df.select(*keep, F.col(text_col).alias("_text"))
-    key_fields = [f for f in src.schema.fields if f.name in keep]
-    out_schema = T.StructType(key_fields + [
-        T.StructField("chunk_no", T.IntegerType()),
-        T.StructField("n_tokens", T.IntegerType()),
-        T.StructField("text", T.StringType()),
-    ])
-
-    def split_batches(batches):
-        for pdf in batches:
-            rows = {c: [] for c in keep}
-            nos, counts, texts = [], [], []
-            columns = {c: pdf[c].tolist() for c in pdf.columns}
-            for i, text in enumerate(columns["_text"]):
-                for no, (start, end, n) in enumerate(pack_sentences(text, size, overlap)):
-                    for c in keep:
-                        rows[c].append(columns[c][i])
-                    nos.append(no)
-                    counts.append(n)
-                    texts.append(text[start:end])
-            out = pd.DataFrame({**rows, "chunk_no": pd.Series(nos, dtype="int32"),
-                                "n_tokens": pd.Series(counts, dtype="int32"), "text": texts})
-            yield out[[f.name for f in out_schema.fields]]
-
-    return src.mapInPandas(split_batches, out_schema)
+    return _explode_chunks(df, text_col, keep, lambda text: pack_sentences(text, size, overlap))

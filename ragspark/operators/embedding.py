@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragspark.functions.hashing import HashEmbedder
+from ragspark.operators.partitioning import balanced
 
 EMBED_RESULT = "struct<embedding:array<float>,error:string>"
 
@@ -80,20 +81,6 @@ def embed_column(text: Column | str, embedder=DEFAULT_EMBEDDER, batch_size: int
     return embed_result_udf(embedder, batch_size)(text).getField("embedding")
 
 
-def balanced(df: DataFrame, key: str | None = None, factor: int = 2) -> DataFrame:
-    """Spread rows over at least ``factor`` x default parallelism partitions.
-
-    Only repartitions when the input has fewer partitions than that, as with a
-    few large files; a scan that is already wide is left alone, so large inputs
-    pay no extra shuffle.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism * factor
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
-
-
 def embed(df: DataFrame, text_col: str = "text", out_col: str = "embedding", embedder=DEFAULT_EMBEDDER,
           batch_size: int = 16, key: str | None = None, keep_errors: bool = False) -> DataFrame:
     """Add ``out_col`` holding the vector of ``text_col``.
