@@ -212,3 +212,38 @@ def load_or_build(spark: SparkSession, data_dir: str, name: str = "commit_fields
     indexing.index_commit_log_a(spark, data_dir, name, store_root=root)
     built = indexing.stored_chunks(spark, root, name)
     return built.select("chunk_id", "doc_id", "text", "metadata", F.lit(True).alias("built"))
+
+
+_VALID_ROW_SQL = """(len(s.embedding) = c.dimension
+  AND list_bool_and(list_transform(s.embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+  AND list_bool_or(list_transform(s.embedding, lambda x: x <> 0)))"""
+
+VALIDATE_COLLECTION_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM chunk_store),
+conflicts AS (SELECT collection, chunk_id FROM d GROUP BY ALL
+              HAVING count(DISTINCT {'t': text, 'e': embedding}) > 1),
+checked AS (SELECT d.collection, d.chunk_id, d.batch_id, CASE
+    WHEN d.embedding IS NULL OR len(d.embedding) = 0 THEN 'empty vector'
+    WHEN len(d.embedding) <> c.dimension THEN 'wrong dimension'
+    WHEN NOT list_bool_and(list_transform(d.embedding, lambda x: x IS NOT NULL AND isfinite(x))) THEN 'non-finite'
+    WHEN NOT list_bool_or(list_transform(d.embedding, lambda x: x <> 0)) THEN 'zero vector'
+    WHEN f.chunk_id IS NOT NULL THEN 'conflicting id'
+    WHEN NOT coalesce(regexp_matches(d.text, '[^\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]'), false)
+      THEN 'empty text' END AS problem
+  FROM d JOIN collections c USING (collection) LEFT JOIN conflicts f USING (collection, chunk_id))
+SELECT collection, chunk_id, batch_id, problem FROM checked WHERE problem IS NOT NULL
+"""
+
+NEW_CHUNKS_PER_BATCH_SQL = f"""
+WITH s AS (SELECT s.*, {_VALID_ROW_SQL} AS valid FROM chunk_store s JOIN collections c USING (collection)),
+b AS (SELECT collection, batch_id, min(added_at) AS start FROM chunk_store GROUP BY ALL),
+w AS (SELECT collection, chunk_id, batch_id AS win FROM (
+        SELECT s.collection, s.chunk_id, s.batch_id, row_number() OVER (PARTITION BY s.collection, s.chunk_id
+          ORDER BY b.start, s.batch_id) AS rn FROM s JOIN b USING (collection, batch_id) WHERE s.valid) WHERE rn = 1),
+per AS (SELECT collection, batch_id, count(*) AS rows, count(*) FILTER (WHERE NOT valid) AS invalid FROM s GROUP BY ALL),
+ids AS (SELECT DISTINCT s.collection, s.batch_id, s.chunk_id, w.win FROM s JOIN w USING (collection, chunk_id) WHERE s.valid)
+SELECT per.collection, per.batch_id, per.rows, per.invalid,
+  coalesce(count(ids.chunk_id) FILTER (WHERE ids.win = per.batch_id), 0) AS added,
+  coalesce(count(ids.chunk_id) FILTER (WHERE ids.win <> per.batch_id), 0) AS skipped
+FROM per LEFT JOIN ids USING (collection, batch_id) GROUP BY per.collection, per.batch_id, per.rows, per.invalid
+"""

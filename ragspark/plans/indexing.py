@@ -87,7 +87,9 @@ def write_collection(spark: SparkSession, store: CollectionStore, chunks: DataFr
             [(collection, embedder.name, embedder.dim, metric, size, overlap)],
             "collection string, embedder string, dimension int, metric string, chunk_size int, chunk_overlap int",
         ).withColumn("created_at", F.localtimestamp()))
-    store.chunks.append(_store_rows(chunks, collection))
+    stored = store.chunks.read().filter(F.col("collection") == F.lit(collection)).select("chunk_id")
+    # An id already stored is never written again, so indexing the same input twice adds nothing.
+    store.chunks.append(_store_rows(chunks.join(stored, "chunk_id", "left_anti"), collection))
     return store.chunks.read().filter(F.col("collection") == F.lit(collection))
 
 
