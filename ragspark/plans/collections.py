@@ -87,7 +87,8 @@ def load_collection(spark: SparkSession, data_dir: str, name: str = "commits_mai
     if listed.isEmpty():
         raise ValueError(f"collection {name!r} is not listed")
     entries = collection_entries(spark, data_dir).filter(F.col("collection") == F.lit(name))
-    return entries.crossJoin(F.broadcast(listed)).select(
+    settings_row = _listed(conf, name).select("collection", "metric", "dimension")
+    return entries.join(F.broadcast(settings_row), "collection").select(
         "chunk_id", "doc_id", "chunk_no", "text", "embedding", "metadata", "metric", "dimension")
 
 
