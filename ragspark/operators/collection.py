@@ -37,16 +37,26 @@ def _row_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in STATE_COLUMNS])
 
 
-def collection_state(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def _keyed_output(win: DataFrame, cols: list[str]) -> DataFrame:
+    """The grouping keys as themselves (so filters on them reach the scan) and the rest from ``_w``."""
+    keys = {"collection", "chunk_id"}
+    return win.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+def collection_state(rows: DataFrame, settings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Entries as batches apply in order: the first valid row of an id wins.
 
     Within the winning batch the smallest text (UTF-8 byte order) wins; exact
     repeated rows act as one, and applying a batch twice changes nothing.
+    ``columns`` (default all state columns) limits what is carried through
+    the shuffle, so a search does not move metadata it never reads.
     """
+    cols = columns or STATE_COLUMNS
     valid = valid_rows(rows, settings).join(batch_order(rows), ["collection", "batch_id"])
     order = F.struct("batch_start", "batch_id", "text", "embedding", "chunk_no", "doc_id")
-    win = valid.groupBy("collection", "chunk_id").agg(F.min_by(_row_struct(), order).alias("_w"))
-    return win.select(*[F.col(f"_w.{c}").alias(c) for c in STATE_COLUMNS])
+    value = F.struct(*[F.col(c) for c in cols if c not in ("collection", "chunk_id")])
+    win = valid.groupBy("collection", "chunk_id").agg(F.min_by(value, order).alias("_w"))
+    return _keyed_output(win, cols)
 
 
 def latest_state(rows: DataFrame, settings: DataFrame) -> DataFrame:
@@ -58,8 +68,9 @@ def latest_state(rows: DataFrame, settings: DataFrame) -> DataFrame:
     order = F.struct((-F.unix_micros(F.col("added_at").cast("timestamp"))).alias("a"), (-F.col("batch_id")).alias("b"),
                      F.col("text"), F.col("embedding"), F.col("chunk_no"), F.col("doc_id"))
     cols = STATE_COLUMNS + ["added_at"]
-    win = valid.groupBy("collection", "chunk_id").agg(F.min_by(F.struct(*cols), order).alias("_w"))
-    return win.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+    value = F.struct(*[F.col(c) for c in cols if c not in ("collection", "chunk_id")])
+    win = valid.groupBy("collection", "chunk_id").agg(F.min_by(value, order).alias("_w"))
+    return _keyed_output(win, cols)
 
 
 def new_rows(batch: DataFrame, state: DataFrame, settings: DataFrame) -> DataFrame:

@@ -25,9 +25,10 @@ OUTPUT_TOKENS = 256
 TEMPLATE_TOKENS = 4
 
 
-def entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Valid entries of every collection as stored by its batches in order."""
-    return coll.collection_state(read_table(spark, data_dir, "chunk_store"), read_table(spark, data_dir, "collections"))
+    return coll.collection_state(read_table(spark, data_dir, "chunk_store"), read_table(spark, data_dir, "collections"),
+                                 columns)
 
 
 def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +39,10 @@ def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search_entries(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    found = entries(spark, data_dir)
+    found = entries(spark, data_dir, ["collection", "chunk_id", "doc_id", "embedding"])
     if where is not None:
         found = found.filter(where)
-    return found.select("collection", "chunk_id", "doc_id", "embedding")
+    return found
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
