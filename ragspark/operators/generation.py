@@ -28,6 +28,7 @@ from ragspark.functions.text import TOKEN_RE
 from ragspark.operators.chunking import sentence_spans
 from ragspark.operators.requests import completion_body
 from ragspark.operators.responses import completion_outcome
+from ragspark.session import share_package
 
 CONTEXT_HEAD = "Context information:\n"
 QUERY_MARK = "\n\nQuery: "
@@ -163,6 +164,7 @@ def generate(df: DataFrame, prompt_col: str = "prompt", service=DEFAULT_SERVICE,
 
     Rows with a null prompt are not sent and get an error.
     """
+    share_package(df.sparkSession)
     body = completion_body(F.col(prompt_col), shape, max_tokens, temperature)
     sent = df.withColumn("_body", F.when(F.col(prompt_col).isNotNull(), body))
     sent = sent.withColumn("_reply", F.when(F.col("_body").isNotNull(),

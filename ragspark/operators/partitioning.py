@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ragspark.session import share_package
+
 
 def balanced(df: DataFrame, key: str | None = None, factor: int = 2) -> DataFrame:
     """Spread rows over at least ``factor`` x default parallelism partitions.
@@ -13,6 +15,7 @@ def balanced(df: DataFrame, key: str | None = None, factor: int = 2) -> DataFram
     pay no extra shuffle.
     """
     spark = df.sparkSession
+    share_package(spark)
     target = spark.sparkContext.defaultParallelism * factor
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ragspark.functions.vectors import is_scorable_query, norm
+from ragspark.session import share_package
 
 LARGER_IS_NEARER = {"cosine": True, "ip": True, "l2": False}
 SCORE_CELLS = 1 << 23          # scores held in memory at once per task
@@ -178,6 +179,7 @@ def _search(queries: DataFrame, entries: DataFrame, k: int, query_key: str, grou
             entry_cols: list[str], order_cols: list[str], decimals: int, all_pairs: bool,
             max_broadcast_bytes: int) -> DataFrame:
     spark = entries.sparkSession
+    share_package(spark)
     q = _prepare_queries(queries, query_key, group_col)
     key_type = q.schema[query_key].dataType
     entry_schema = entries.schema

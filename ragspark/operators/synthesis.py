@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ragspark.operators.generation import extractive_answer
+from ragspark.session import share_package
 
 RESULT_SCHEMA = "query_id string, response string, error string, steps int"
 
@@ -53,6 +54,7 @@ def fold_packs(packs: DataFrame, generator=DEFAULT_GENERATOR) -> DataFrame:
     The first pack is answered alone; each later pack is answered with the
     answer so far placed before its context.
     """
+    share_package(packs.sparkSession)
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pack_no")
         question = pdf["question"].iloc[0]
@@ -67,6 +69,7 @@ def fold_packs(packs: DataFrame, generator=DEFAULT_GENERATOR) -> DataFrame:
 
 def refine(hits: DataFrame, generator=DEFAULT_GENERATOR) -> DataFrame:
     """A first answer from the top hit, then one refinement per further hit in rank order."""
+    share_package(hits.sparkSession)
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("rank")
         question = pdf["question"].iloc[0]
@@ -81,6 +84,7 @@ def refine(hits: DataFrame, generator=DEFAULT_GENERATOR) -> DataFrame:
 
 def tree_summarize(hits: DataFrame, generator=DEFAULT_GENERATOR, fan_in: int = 2) -> DataFrame:
     """Hits summarized in groups of ``fan_in``, then summaries of summaries until one remains."""
+    share_package(hits.sparkSession)
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
 

@@ -23,7 +23,7 @@ from ragspark.operators.generation import DEFAULT_SERVICE, call_service, generat
 from ragspark.operators.requests import embedding_batches, inputs_body, records_body
 from ragspark.operators.storage import materialize
 from ragspark.plans.retrieval import build_prompt
-from ragspark.session import run_dir
+from ragspark.session import run_dir, share_package
 from ragspark.sources.tables import read_table
 
 
@@ -136,6 +136,7 @@ def embed_through_endpoint(items: DataFrame, id_col: str, text_col: str, service
     once before parsing, so a recomputed stage never calls the endpoint again.
     """
     spark = items.sparkSession
+    share_package(spark)
     batches = embedding_batches(items, id_col, text_col, batch_size)
     target = max(1, spark.sparkContext.defaultParallelism * 2)
     sent = batches.repartition(target).withColumn("_body", inputs_body(F.col("texts")))

@@ -95,7 +95,7 @@ def whole_document_hits(spark: SparkSession, data_dir: str, questions: DataFrame
 def document_prompts(docs: DataFrame, questions: DataFrame, key: str, k: int = 3, embedder=DEFAULT_EMBEDDER) -> DataFrame:
     """Prompts from the ``k`` nearest of the embedded whole documents ``docs`` (``doc_id``, ``text``, ``embedding``)."""
     hits = nearest(_with_settings(questions, "cosine", embedder.dim), docs, k=k, query_key=key, group_col=None,
-                   entry_cols=["doc_id"], order_cols=["doc_id"], decimals=6)
+                   entry_cols=["doc_id"], order_cols=["doc_id"])
     hits = hits.join(docs.select("doc_id", "text"), "doc_id")
     lists = ranked_lists(hits, key, ["doc_id", "text"])
     out = questions.select(key, "question").join(lists, key, "left")

@@ -27,6 +27,21 @@ DEFAULT_CONF = {
 }
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers of this session import the package.
+
+    Python functions shipped to tasks refer to this package by name. Sessions
+    made by :func:`build_session` export its folder before the JVM starts; a
+    session made elsewhere gets it added to the environment its Python
+    workers are started with. On a cluster, ship the package with ``--py-files``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ragspark",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""

@@ -15,6 +15,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ragspark.session import share_package
+
 FILE_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("file_name", T.StringType()),
@@ -47,6 +49,7 @@ def read_directory(spark: SparkSession, root: str, partitions: int | None = None
     Text is decoded as UTF-8 with line ends kept; bytes that are not UTF-8
     become the replacement character.
     """
+    share_package(spark)
     listing = list_visible_files(root)
     listed = spark.createDataFrame(listing, "file_path string, file_name string, file_size long")
     n = partitions or max(1, min(len(listing), spark.sparkContext.defaultParallelism * 2))
