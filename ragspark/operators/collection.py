@@ -43,16 +43,23 @@ def _keyed_output(win: DataFrame, cols: list[str]) -> DataFrame:
     return win.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def collection_state(rows: DataFrame, settings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def collection_state(rows: DataFrame, settings: DataFrame, columns: list[str] | None = None,
+                     only: DataFrame | None = None) -> DataFrame:
     """Entries as batches apply in order: the first valid row of an id wins.
 
     Within the winning batch the smallest text (UTF-8 byte order) wins; exact
     repeated rows act as one, and applying a batch twice changes nothing.
     ``columns`` (default all state columns) limits what is carried through
-    the shuffle, so a search does not move metadata it never reads.
+    the shuffle, so a search does not move metadata it never reads. ``only``
+    restricts the result to the keys it lists (hits, typically), so fetching
+    the text of a few entries shuffles only their rows.
     """
     cols = columns or STATE_COLUMNS
-    valid = valid_rows(rows, settings).join(batch_order(rows), ["collection", "batch_id"])
+    candidates = rows
+    if only is not None:
+        # Only these (collection, chunk_id) keys are resolved; batch order still comes from every row.
+        candidates = rows.join(only.select("collection", "chunk_id").distinct(), ["collection", "chunk_id"], "left_semi")
+    valid = valid_rows(candidates, settings).join(batch_order(rows), ["collection", "batch_id"])
     order = F.struct("batch_start", "batch_id", "text", "embedding", "chunk_no", "doc_id")
     value = F.struct(*[F.col(c) for c in cols if c not in ("collection", "chunk_id")])
     win = valid.groupBy("collection", "chunk_id").agg(F.min_by(value, order).alias("_w"))

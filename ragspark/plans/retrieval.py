@@ -18,6 +18,8 @@ from ragspark.operators.context import prompt_expr
 from ragspark.operators.requests import chat_body, prompt_body, prompt_records_body
 from ragspark.operators.retrieval import nearest, score_all
 from ragspark.plans.sources import to_questions
+from ragspark.operators.storage import materialize
+from ragspark.session import run_dir
 from ragspark.sources.tables import read_table
 
 CONTEXT_WINDOW = 4096
@@ -25,10 +27,11 @@ OUTPUT_TOKENS = 256
 TEMPLATE_TOKENS = 4
 
 
-def entries(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Valid entries of every collection as stored by its batches in order."""
+def entries(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+            only: DataFrame | None = None) -> DataFrame:
+    """Valid entries of every collection as stored by its batches in order (only the keys of ``only`` if given)."""
     return coll.collection_state(read_table(spark, data_dir, "chunk_store"), read_table(spark, data_dir, "collections"),
-                                 columns)
+                                 columns, only)
 
 
 def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +63,11 @@ def retrieve_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def attach_sources(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each hit with its entry's stored text and metadata."""
-    hits = nearest(query_vectors(spark, data_dir), _search_entries(spark, data_dir), k=k,
-                   entry_cols=["collection", "doc_id"], order_cols=["chunk_id"])
-    stored = entries(spark, data_dir).select("collection", "chunk_id", "text", "metadata")
+    # The hits are few (k per question) and used twice, so they are written once.
+    hits = materialize(nearest(query_vectors(spark, data_dir), _search_entries(spark, data_dir), k=k,
+                               entry_cols=["collection", "doc_id"], order_cols=["chunk_id"]),
+                       f"{run_dir(spark, 'attach_sources')}/hits")
+    stored = entries(spark, data_dir, ["collection", "chunk_id", "text", "metadata"], only=hits)
     joined = hits.join(stored, ["collection", "chunk_id"])
     return joined.select("query_id", "rank", "chunk_id", "doc_id", "score", "text", "metadata")
 
