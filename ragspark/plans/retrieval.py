@@ -307,3 +307,12 @@ p AS (SELECT a.vec_id, b.vec_id AS neighbour_id,
 r AS (SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY round(distance, 12), neighbour_id) AS rank FROM p)
 SELECT vec_id, CAST(rank AS INT) AS rank, neighbour_id, distance FROM r WHERE rank <= 3
 """
+
+_IN_RANGE_SQL = r"""(SELECT * FROM st WHERE regexp_matches(coalesce(metadata['date'], ''),
+    '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|\+00:00)$')
+  AND try_strptime(left(metadata['date'], 19), '%Y-%m-%dT%H:%M:%S') >= TIMESTAMP '2023-01-01 00:00:00'
+  AND try_strptime(left(metadata['date'], 19), '%Y-%m-%dT%H:%M:%S') < TIMESTAMP '2024-01-01 00:00:00')"""
+
+RETRIEVE_IN_DATE_RANGE_SQL = f"""WITH {_STATE_SQL.replace("FROM q JOIN st USING (collection)",
+                                                           "FROM q JOIN " + _IN_RANGE_SQL + " st USING (collection)")}
+SELECT query_id, CAST(rank AS INT) AS rank, chunk_id, score FROM ranked WHERE rank <= 3"""

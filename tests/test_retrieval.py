@@ -20,6 +20,7 @@ CASES = [
     (ret.hit_counts, ret.HIT_COUNTS_SQL),
     (ret.assemble_context, ret.ASSEMBLE_CONTEXT_SQL),
     (ret.build_prompt, ret.BUILD_PROMPT_SQL),
+    (ret.retrieve_in_date_range, ret.RETRIEVE_IN_DATE_RANGE_SQL),
     (colls.add_to_collection, colls.ADD_TO_COLLECTION_SQL),
     (colls.upsert_collection, colls.UPSERT_COLLECTION_SQL),
     (colls.collection_count, colls.COLLECTION_COUNT_SQL),
@@ -84,3 +85,21 @@ def test_chunks_to_embed_skips_stored(spark, sf001):
     got = {r.chunk_id for r in colls.chunks_to_embed(spark, sf001).collect()}
     _, stored = duck(sf001, colls.CHUNKS_TO_EMBED_SKIP_SQL)
     assert not got & {s for (s,) in stored}
+
+
+def test_pack_context_against_python(spark, odd):
+    from ragspark.functions.text import TOKEN_RE
+
+    hits = {}
+    for r in ret.attach_sources(spark, odd).collect():
+        hits.setdefault(r.query_id, []).append((r.rank, len(TOKEN_RE.findall(r.text))))
+    questions = {r.query_id: r.question for r in __import__("ragspark.plans.sources", fromlist=["x"]).to_questions(spark, odd).collect()}
+    expected = []
+    for q, hs in hits.items():
+        if q not in questions:
+            continue
+        budget = 4096 - 256 - 4 - len(TOKEN_RE.findall(questions[q]))
+        for no, (ranks, n) in enumerate(_greedy(sorted(hs), budget)):
+            expected.append((q, no, tuple(ranks), n))
+    got = [(r.query_id, r.pack_no, tuple(r.ranks), r.n_tokens) for r in ret.pack_context(spark, odd).collect()]
+    assert sorted(got) == sorted(expected)
