@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragspark.session import shared_dir
+from ragspark.operators.partitioning import broadcast_if_small
 
 
 def number_rows(df: DataFrame, order_cols: list[Column | str], out_col: str = "row_no", offset: int = 0,
@@ -34,6 +35,6 @@ def number_rows(df: DataFrame, order_cols: list[Column | str], out_col: str = "r
                    F.lit(0)),
     ).select("_range", "_start")
     # One row per partition: the size table is bounded by the partition count.
-    numbered = local.join(F.broadcast(starts), "_range")
+    numbered = local.join(broadcast_if_small(starts), "_range")
     return numbered.withColumn(out_col, (F.col("_start") + F.col("_local") + F.lit(offset)).cast("long")).drop(
         "_range", "_local", "_start")

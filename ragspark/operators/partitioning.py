@@ -20,3 +20,18 @@ def balanced(df: DataFrame, key: str | None = None, factor: int = 2) -> DataFram
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
+
+
+BROADCAST_LIMIT = 64 << 20
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when the planner's size estimate is within ``max_bytes``.
+
+    Above the limit the frame is returned as is and the join shuffles both
+    sides, so a side that grows with the data never floods the executors.
+    """
+    from pyspark.sql import functions as F
+
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_bytes else df

@@ -17,6 +17,7 @@ from ragspark.plans.texts import chunk_tokens
 from ragspark.session import run_dir
 from ragspark.sources.store import CHUNK_SCHEMA, CollectionStore
 from ragspark.sources.tables import read_table
+from ragspark.operators.partitioning import broadcast_if_small
 
 
 def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def load_collection(spark: SparkSession, data_dir: str, name: str = "commits_mai
         raise ValueError(f"collection {name!r} is not listed")
     entries = collection_entries(spark, data_dir).filter(F.col("collection") == F.lit(name))
     settings_row = _listed(conf, name).select("collection", "metric", "dimension")
-    return entries.join(F.broadcast(settings_row), "collection").select(
+    return entries.join(broadcast_if_small(settings_row), "collection").select(
         "chunk_id", "doc_id", "chunk_no", "text", "embedding", "metadata", "metric", "dimension")
 
 

@@ -21,6 +21,7 @@ from ragspark.plans.sources import to_questions
 from ragspark.operators.storage import materialize
 from ragspark.session import run_dir
 from ragspark.sources.tables import read_table
+from ragspark.operators.partitioning import broadcast_if_small
 
 CONTEXT_WINDOW = 4096
 OUTPUT_TOKENS = 256
@@ -38,7 +39,7 @@ def query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cached question vectors with a vector, carrying their collection's metric and dimension."""
     qv = read_table(spark, data_dir, "query_vectors").filter(F.col("embedding").isNotNull())
     conf = read_table(spark, data_dir, "collections").select("collection", "metric", "dimension")
-    return qv.select("query_id", "collection", "embedding").join(F.broadcast(conf), "collection")
+    return qv.select("query_id", "collection", "embedding").join(broadcast_if_small(conf), "collection")
 
 
 def _search_entries(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
