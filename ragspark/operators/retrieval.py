@@ -9,7 +9,9 @@ and a ranking window with a group limit picks the final ``k``. No question x
 entry pair is ever shuffled, and entries are never collected or re-sorted.
 
 When the questions outgrow one broadcast they are split by a hash of their id
-into blocks, each a separate pass over the entries.
+into blocks, each a separate pass over the entries. Candidates shuffled are
+k per question per scoring task, so scoring runs in about two tasks per core
+rather than one per input split.
 """
 
 from __future__ import annotations
@@ -188,6 +190,12 @@ def _search(queries: DataFrame, entries: DataFrame, k: int, query_key: str, grou
     out_schema = T.StructType(out_fields)
     keep_entry = ([group_col] if group_col else []) + [c for c in entry_cols if c != group_col] + ["embedding"]
     stream = entries.select(*dict.fromkeys(keep_entry))
+    # Each scoring task emits k candidates per question, so the candidate shuffle grows with the
+    # task count; a scan split far finer than the cluster's cores is merged (without a shuffle)
+    # into about two tasks per core.
+    tasks = spark.sparkContext.defaultParallelism * 2
+    if stream.rdd.getNumPartitions() > tasks:
+        stream = stream.coalesce(tasks)
 
     stats = q.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("d")).first()
     n, d = stats["n"], stats["d"] or 0
