@@ -7,6 +7,8 @@ are one row per collection, so joins against them are broadcast by size.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,11 +156,25 @@ def ingest_texts(spark: SparkSession, data_dir: str, name: str = "plain_texts",
                            F.lit(after).cast("long").alias("entries_after"))
 
 
-def chunks_to_embed(spark: SparkSession, data_dir: str, name: str = "kb_docs") -> DataFrame:
-    """Directory chunks whose id the collection does not hold yet, so stored vectors are reused."""
+def chunks_to_embed(spark: SparkSession, data_dir: str, name: str = "kb_docs", embedder=DEFAULT_EMBEDDER,
+                    batch_size: int = 10, store_root: str | None = None) -> DataFrame:
+    """Directory chunks whose id the collection does not hold yet; only those are embedded and appended.
+
+    Stored vectors are reused: an id already in the collection (valid or not)
+    is never embedded again, even if its text changed. The store starts from
+    the given stored rows, so a second run over the same store returns nothing.
+    """
+    store = CollectionStore.seeded(spark, store_root or run_dir(spark, "chunks_to_embed"), data_dir)
     chunks = chunk_tokens(spark, data_dir, 512, 20)
-    stored = stored_rows(spark, data_dir).filter(F.col("collection") == F.lit(name)).select("chunk_id")
-    return chunks.join(stored, "chunk_id", "left_anti").select("chunk_id", "file_id", "chunk_no", "text")
+    stored = store.chunks.read().filter(F.col("collection") == F.lit(name)).select("chunk_id")
+    missing = chunks.join(stored, "chunk_id", "left_anti").select("chunk_id", "file_id", "chunk_no", "text")
+    missing = materialize(missing, f"{store.root}/pending-{uuid.uuid4().hex[:12]}")
+    vectors = embed(missing, "text", embedder=embedder, batch_size=batch_size, key="chunk_id")
+    store.chunks.append(vectors.select(
+        "chunk_id", F.lit(name).alias("collection"), F.col("file_id").cast("string").alias("doc_id"),
+        F.col("chunk_no").cast("int"), "text", "embedding", F.create_map().cast("map<string,string>").alias("metadata"),
+        F.lit(0).cast("long").alias("batch_id"), F.localtimestamp().alias("added_at")))
+    return missing
 
 
 VALID_SQL = """

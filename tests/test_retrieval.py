@@ -103,3 +103,9 @@ def test_pack_context_against_python(spark, odd):
             expected.append((q, no, tuple(ranks), n))
     got = [(r.query_id, r.pack_no, tuple(r.ranks), r.n_tokens) for r in ret.pack_context(spark, odd).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_chunks_to_embed_twice_returns_nothing(spark, odd, tmp_path):
+    first = colls.chunks_to_embed(spark, odd, store_root=str(tmp_path / "s")).count()
+    second = colls.chunks_to_embed(spark, odd, store_root=str(tmp_path / "s")).count()
+    assert first > 0 and second == 0
