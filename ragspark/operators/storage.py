@@ -3,15 +3,54 @@
 Embedding and generation are expensive and not free of side effects, so their
 output is written once and read back before it is used twice. A written table
 also cuts the lineage, so a lost executor re-reads it instead of recomputing
-the model calls.
+the model calls. Writes never replace an existing folder: a table goes to a
+new path, and a table that may be written again (a retried stream batch, a
+rebuilt input) is written as a new version beside the old ones, of which
+readers take a finished one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
 
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
 
-def materialize(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a scan of it."""
-    df.write.mode(mode).parquet(path)
+DONE_MARKER = "_SUCCESS"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at the new path ``path`` (failing if it exists) and return a scan of it."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _fs(path: str) -> tuple[pafs.FileSystem, str]:
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+
+
+def is_file(path: str) -> bool:
+    fs, base = _fs(path)
+    return fs.get_file_info(base).type == pafs.FileType.File
+
+
+def finished_versions(folder: str) -> list[str]:
+    """Paths of the finished versions under ``folder``, oldest first."""
+    fs, base = _fs(folder)
+    if fs.get_file_info(base).type != pafs.FileType.Directory:
+        return []
+    names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(base))
+                   if i.type == pafs.FileType.Directory and i.base_name.startswith("v="))
+    return [f"{folder}/{n}" for n in names if is_file(f"{folder}/{n}/{DONE_MARKER}")]
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a new version under ``folder`` and return a scan of it."""
+    return materialize(df, f"{folder}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def first_version(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The oldest finished version under ``folder``, or None."""
+    done = finished_versions(folder)
+    return spark.read.parquet(done[0]) if done else None

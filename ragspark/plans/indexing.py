@@ -28,7 +28,7 @@ from ragspark.operators.commits import (
     message_text,
 )
 from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
-from ragspark.operators.storage import materialize
+from ragspark.operators.storage import first_version, materialize, write_version
 from ragspark.plans.commits import MESSAGE_COLUMNS
 from ragspark.session import run_dir
 from ragspark.sources.commit_files import commit_records, unreadable_files
@@ -157,10 +157,11 @@ def index_commit_log_a(spark: SparkSession, data_dir: str, collection: str = "co
     store = CollectionStore(spark, store_root or run_dir(spark, "index_commit_log_a"))
     docs_path = f"{store.root}/documents/{collection}"
     stored = store.chunks.read().filter(F.col("collection") == F.lit(collection))
-    if not stored.isEmpty():
-        return spark.read.parquet(docs_path).select("doc_id", "doc_no", "text", "metadata")
+    kept = first_version(spark, docs_path)
+    if not stored.isEmpty() and kept is not None:
+        return kept.select("doc_id", "doc_no", "text", "metadata")
     docs = commit_field_documents(read_table(spark, data_dir, "commit_log_a"))
-    docs = materialize(docs.select("doc_id", "doc_no", "text", "metadata"), docs_path)
+    docs = write_version(docs.select("doc_id", "doc_no", "text", "metadata"), docs_path)
     if docs.isEmpty():
         return docs
     chunks = chunk_and_embed(docs, chunker or token_chunker(512, 20), embedder, id_cols=["doc_no"])

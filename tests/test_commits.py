@@ -28,6 +28,7 @@ def test_matches_sql(spark, request, job, sql, folder):
 def test_blank_message_placeholder(spark):
     from ragspark.operators.commits import render_messages
 
+    # Made-up commit rows: a white-space-only message, all nulls, and quotes in names.
     rows = spark.createDataFrame(
         [("h1", "A <a@x>", "\t \r\n　", None), (None, None, None, []), ("h'3", "B", "msg", ["it's", "b"])],
         "commit_hash string, author string, message string, files_changed array<string>",
