@@ -33,10 +33,6 @@ def batch_order(rows: DataFrame) -> DataFrame:
     return rows.groupBy("collection", "batch_id").agg(F.min("added_at").alias("batch_start"))
 
 
-def _row_struct() -> F.Column:
-    return F.struct(*[F.col(c) for c in STATE_COLUMNS])
-
-
 def _keyed_output(win: DataFrame, cols: list[str]) -> DataFrame:
     """The grouping keys as themselves (so filters on them reach the scan) and the rest from ``_w``."""
     keys = {"collection", "chunk_id"}

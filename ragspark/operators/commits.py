@@ -48,7 +48,7 @@ def _fill(template: str, values: dict[str, Column]) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
-def fields_text(df: DataFrame | None = None) -> Column:
+def fields_text() -> Column:
     """Six labelled lines; a null field prints as ''."""
     names = ["commit_hash", "author_name", "author_email", "date", "subject", "body", "stats"]
     return _fill(FIELDS_TEMPLATE, {n: text_or_empty(F.col(n)) for n in names})
@@ -64,11 +64,6 @@ def fields_metadata() -> Column:
     )
 
 
-def render_fields(commits: DataFrame) -> DataFrame:
-    """Fields-shape commits with ``text`` and ``metadata`` added."""
-    return commits.withColumn("text", fields_text()).withColumn("metadata", fields_metadata())
-
-
 def block_text(stats: Column | None = None) -> Column:
     """Indented block of labelled sections; null prints as '', stats as '{}'."""
     values = {n: text_or_empty(F.col(n)) for n in ["commit", "author", "date", "message", "changes"]}
@@ -86,10 +81,6 @@ def block_metadata() -> Column:
     )
 
 
-def render_blocks(commits: DataFrame) -> DataFrame:
-    return commits.withColumn("text", block_text()).withColumn("metadata", block_metadata())
-
-
 def blank_placeholder() -> Column:
     """The placeholder sentence; a null hash or author prints as 'N/A'."""
     return _fill(BLANK_MESSAGE_TEMPLATE, {

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ragspark.functions.text import tokens
 
 # The answer template: context block, the question, and the response cue.
 PROMPT_TEMPLATE = "Context information:\n{context}\n\nQuery: {question}\n\nResponse:"
 CONTEXT_SEPARATOR = "\n\n"
-TEMPLATE_TOKENS = 4  # tokens of the template around context and question
 
 
 def prompt_expr(question: Column, context: Column) -> Column:
@@ -37,14 +35,3 @@ def assemble_context(hits: DataFrame, key: str = "query_id", text_col: str = "te
         F.size("hits").cast("int").alias("n_hits"),
         F.array_join(F.transform("hits", lambda h: h[text_col]), CONTEXT_SEPARATOR).alias("context"),
     )
-
-
-def with_context(questions: DataFrame, contexts: DataFrame, key: str = "query_id") -> DataFrame:
-    """Left join contexts onto questions; questions without hits get ``''`` and 0."""
-    joined = questions.join(contexts, key, "left")
-    return (joined.withColumn("context", F.coalesce(F.col("context"), F.lit("")))
-            .withColumn("n_hits", F.coalesce(F.col("n_hits"), F.lit(0))))
-
-
-def token_count(text: Column) -> Column:
-    return F.size(tokens(text))

@@ -76,11 +76,6 @@ def embed_result_udf(embedder=DEFAULT_EMBEDDER, batch_size: int = 16, retries: i
     return _embed
 
 
-def embed_column(text: Column | str, embedder=DEFAULT_EMBEDDER, batch_size: int = 16) -> Column:
-    """Vector column for ``text``; null when the embedder failed for the row."""
-    return embed_result_udf(embedder, batch_size)(text).getField("embedding")
-
-
 def embed(df: DataFrame, text_col: str = "text", out_col: str = "embedding", embedder=DEFAULT_EMBEDDER,
           batch_size: int = 16, key: str | None = None, keep_errors: bool = False) -> DataFrame:
     """Add ``out_col`` holding the vector of ``text_col``.

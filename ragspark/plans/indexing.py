@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ragspark.functions.text import n_tokens
+from ragspark.functions.text import last_segment, n_tokens
+from ragspark.operators.collection import new_rows
 from ragspark.operators import chunking
 from ragspark.operators.commits import (
     block_metadata,
@@ -87,9 +88,11 @@ def write_collection(spark: SparkSession, store: CollectionStore, chunks: DataFr
             [(collection, embedder.name, embedder.dim, metric, size, overlap)],
             "collection string, embedder string, dimension int, metric string, chunk_size int, chunk_overlap int",
         ).withColumn("created_at", F.localtimestamp()))
-    stored = store.chunks.read().filter(F.col("collection") == F.lit(collection)).select("chunk_id")
-    # An id already stored is never written again, so indexing the same input twice adds nothing.
-    store.chunks.append(_store_rows(chunks.join(stored, "chunk_id", "left_anti"), collection))
+    stored = store.chunks.read().filter(F.col("collection") == F.lit(collection))
+    settings = store.settings.read().filter(F.col("collection") == F.lit(collection))
+    # Only valid vectors are stored, one row per id, and an id already stored is never written
+    # again, so a failed embedding never reaches the collection and indexing twice adds nothing.
+    store.chunks.append(new_rows(_store_rows(chunks, collection), stored, settings))
     return store.chunks.read().filter(F.col("collection") == F.lit(collection))
 
 
@@ -190,7 +193,7 @@ def index_commit_log_b(spark: SparkSession, data_dir: str, collection: str = "co
 
 def directory_documents(files: DataFrame) -> DataFrame:
     """Visible files (name not starting with '.') as documents keyed by path."""
-    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    name = last_segment(F.col("path"))
     visible = files.filter(~name.startswith("."))
     return visible.select(
         F.col("path").alias("doc_id"), F.col("content").alias("text"),

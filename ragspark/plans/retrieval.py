@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ragspark.functions.text import iso_instant, n_tokens, snippet
 from ragspark.operators import collection as coll
+from ragspark.operators.context import assemble_context as context_of
 from ragspark.operators.context import prompt_expr
 from ragspark.operators.requests import chat_body, prompt_body, prompt_records_body
 from ragspark.operators.retrieval import nearest, score_all
@@ -112,16 +113,9 @@ def hit_counts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
                       F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"))
 
 
-def _contexts(hits: DataFrame) -> DataFrame:
-    """``query_id, n_hits, context``: hit texts in rank order joined by a blank line."""
-    lists = hits.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "text"))).alias("_hits"))
-    return lists.select("query_id", F.size("_hits").cast("int").alias("n_hits"),
-                        F.array_join(F.transform("_hits", lambda h: h["text"]), "\n\n").alias("context"))
-
-
 def assemble_context(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Per cached question vector: the hit texts in rank order joined by '\\n\\n' ('' without hits)."""
-    contexts = _contexts(attach_sources(spark, data_dir, k))
+    contexts = context_of(attach_sources(spark, data_dir, k))
     qv = read_table(spark, data_dir, "query_vectors").filter(F.col("embedding").isNotNull()).select("query_id")
     out = qv.join(contexts, "query_id", "left")
     return out.select("query_id", F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
