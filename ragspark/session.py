@@ -63,20 +63,18 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set and the session is local, a fresh folder is made and
-    registered as the checkpoint folder; on a cluster the setting is required.
+    That is the one named by ``spark.checkpoint.dir``, or else the context's
+    checkpoint folder. When neither is set, a local session gets a fresh folder as
+    its checkpoint folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="ragspark-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    if not sc.getCheckpointDir():
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ragspark-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
