@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ragspark.llm.signature_tree import similar_links
 from ragspark.llm.tables import components, written
-from ragspark.llm.words import mix, shingle_sets, word_hashes
+from ragspark.llm.words import mix, shingle_sets, small_batches, word_hashes
 from ragspark.session import share_package
 
 ROWS = 4  # min-hashes in a band
@@ -47,7 +47,7 @@ def _marks(docs: DataFrame, size: int, percent: int) -> DataFrame:
     factors = mix(np.arange(1, _bands(percent) * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values, offsets = shingle_sets(*word_hashes(batch.column(1), lower=True), size)
             sets = [values[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             prints = [int(mix(mix(s).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]

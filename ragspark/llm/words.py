@@ -8,6 +8,7 @@ pair in 2**64.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -63,6 +64,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int = 1, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose texts hold some ``size`` bytes, or one text if it is longer."""
+    for batch in batches:
+        ends = text_bytes(batch.column(column))[1]
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def word_hashes(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the offsets of each text's words.
 
