@@ -107,7 +107,8 @@ def group_similar(docs: DataFrame, size: int, percent: int) -> DataFrame:
     cells = cells.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     cells = written(cells.select(F.col("component").alias("cell"), "id", "part", F.explode(
         F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")), "shingle-cells")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(cells, "id").select(
+    # The cells grow with the documents, so their ids are never broadcast.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(cells.hint("merge"), "id").select(
         "id", "text", "cell", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     groups = components(written(_links(texts, size, percent), "shingle-links"))
     return members.join(groups, "id", "left").select(
