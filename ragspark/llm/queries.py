@@ -4,14 +4,53 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ragspark.llm import toxicity
+from ragspark.llm.decontamination import find_leaks
+from ragspark.llm.exact_copies import exact_copies as group_exact_copies
+from ragspark.llm.repeated_passages import remove_repeats
 from ragspark.llm.shingle_join import group_similar
 from ragspark.llm.tables import new_path
 from ragspark.llm.token_files import read_token_files, write_token_files
 from ragspark.sources.tables import read_table
 
 END_ID = 2
+TOXIC = 0.3  # score from which a text counts as toxic
+PASSAGE = 35  # words
+
+
+def held_out() -> Column:
+    """Whether a document is kept out of training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A classifier trained on the documents that aren't held out."""
+    return toxicity.train(docs.where(~held_out()), labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance to be toxic, by a model of toxic examples and unlabelled text."""
+    docs = read_table(spark, folder, "documents")
+    scores = toxicity.score(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Test items that documents hold, whole or edited, with their place and alignment score."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents equal but for white space, and which one of each group stays."""
+    return group_exact_copies(read_table(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur more than once."""
+    return remove_repeats(read_table(spark, folder, "documents"), PASSAGE).drop("text")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
