@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from ragspark.llm import toxicity
 from ragspark.llm.decontamination import find_leaks
 from ragspark.llm.exact_copies import exact_copies as group_exact_copies
+from ragspark.llm.host_reputation import judge_pages
+from ragspark.llm.mixing import mixed_words
 from ragspark.llm.repeated_passages import remove_repeats
+from ragspark.llm.secret_scan import find_secrets, samples_from, train
 from ragspark.llm.shingle_join import group_similar
+from ragspark.llm.surrogates import replace_entities
 from ragspark.llm.tables import new_path
 from ragspark.llm.token_files import read_token_files, write_token_files
 from ragspark.sources.tables import read_table
@@ -19,6 +23,33 @@ from ragspark.sources.tables import read_table
 END_ID = 2
 TOXIC = 0.3  # score from which a text counts as toxic
 PASSAGE = 35  # words
+WEIGHTS, SHARE, MOST = (5, 2, 1), 1.5, 2.0  # of sources; of all words; times a source's size
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: str = "ragspark") -> DataFrame:
+    """Documents with personal data replaced by surrogates; keep ``key`` secret in production."""
+    return replace_entities(read_table(spark, folder, "documents"), key)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, by known forms and by character models trained on the documents."""
+    docs = read_table(spark, folder, "documents")
+    return find_secrets(docs, train(samples_from(docs)))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes of each document."""
+    return mixed_words(read_table(spark, folder, "documents"), WEIGHTS, SHARE, MOST)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages allowed or blocked by url rules, else by their host's share of pages labelled as poor.
+
+    A page's label is that of the document with its number.
+    """
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
+    return judge_pages(read_table(spark, folder, "pages"), labels, URL_RULES)
 
 
 def held_out() -> Column:

@@ -134,3 +134,16 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 [model.score(data[a:b].tobytes()) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.float64())], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scores, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: Model, threshold: float) -> DataFrame:
+    """The rows of ``docs`` (text) whose score is below ``threshold``, with all their columns."""
+    share_package(docs.sparkSession)
+    at = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, at):
+            data, offsets = text_bytes(batch.column(at))
+            yield batch.filter(pa.array([model.score(data[a:b].tobytes()) < threshold for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
