@@ -10,6 +10,7 @@ file when its task has ended, so a lost executor leaves no half-written file.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from ragspark.session import share_package
 
 SEGMENT = 1 << 22
 BLOCK = 1 << 20
-MEMO = 600_000  # distinct words kept by a Python worker
+MEMO = 1_500_000  # distinct words kept by a Python worker
 MARKS = b".,;:!?*#%&$"
 
 FILE_SCHEMA = ("shard int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -53,18 +54,18 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.parts: dict[bytes, list[int]] = {}
+        self.parts: dict[bytes, bytes] = {}
         self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
-    def _part(self, word: bytes) -> list[int]:
+    def _part(self, word: bytes) -> bytes:
         if (ids := self.parts.get(word)) is None:
-            ids = self.parts[word] = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = self.parts[word] = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
         return ids
 
     def _learn(self, word: bytes) -> None:
         low = word if b"<|" in word else word.lower()  # special tokens are matched as they are written
         core = low.rstrip(MARKS)
-        ids = self._part(core) + self._part(low[len(core):]) if core[-1:].isalnum() else self._part(low)
+        ids = np.frombuffer(self._part(core) + self._part(low[len(core):]) if core[-1:].isalnum() else self._part(low), np.uint32)
         n = len(self.known)
         first, last = self.starts[n], self.starts[n] + len(ids)
         if last > len(self.ids):
