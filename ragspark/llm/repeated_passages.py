@@ -53,8 +53,8 @@ def _rows(hashes: np.ndarray, at: np.ndarray, keys: np.ndarray, ends: np.ndarray
     return pa.RecordBatch.from_pydict(out, pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in list(out)[1:])]))
 
 
-def _repeated(width: str, anchors: int):
-    """Per bucket: where windows with equal hashes start, by text; with ``anchors`` one of them must be an aligned block."""
+def _repeated(width: str, anchors: int, shards: int):
+    """Per bucket: where windows with equal hashes start, by shard of texts; with ``anchors`` one of them must be an aligned block."""
 
     def find(table: pa.Table) -> pa.Table:
         hashes = np.concatenate([np.frombuffer(x, width) for x in table["hashes"].to_pylist()])
@@ -84,19 +84,31 @@ def _repeated(width: str, anchors: int):
             word, key = word[hit[run]], key[hit[run]]
         order = np.lexsort((word, key))
         word, key = word[order].astype("<u4"), key[order]
-        keys, starts = np.unique(key, return_index=True)
-        return pa.table({"key": keys, "words": pa.array([w.tobytes() for w in np.split(word, starts[1:])][:len(keys)], pa.binary())})
+        shard = key % shards
+        order = np.argsort(shard, kind="stable")
+        names, starts = np.unique(shard[order], return_index=True)
+        parts = np.split(order, starts[1:])[:len(names)]
+        return pa.table({"shard": names, "keys": pa.array([key[p].tobytes() for p in parts], pa.binary()),
+                         "words": pa.array([word[p].tobytes() for p in parts], pa.binary())})
 
     return find
 
 
-def _by_text(packed: DataFrame, width: str, anchors: int = 0) -> DataFrame:
-    found = packed.groupBy("bucket").applyInArrow(_repeated(width, anchors), "key long, words binary")
-    return found.groupBy("key").agg(F.collect_list("words").alias("found"))
+def _gather(table: pa.Table) -> pa.Table:
+    """One row per text of a shard with all places found in it."""
+    key, word = (np.frombuffer(b"".join(table[n].to_pylist()), t) for n, t in (("keys", np.int64), ("words", "<u4")))
+    order = np.argsort(key, kind="stable")
+    keys, starts = np.unique(key[order], return_index=True)
+    return pa.table({"key": keys, "found": pa.array([w.tobytes() for w in np.split(word[order], starts[1:])][:len(keys)], pa.binary())})
 
 
-def _starts(found: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(found or []), "<u4").astype(np.int64)
+def _by_text(packed: DataFrame, width: str, shards: int, anchors: int = 0) -> DataFrame:
+    found = packed.groupBy("bucket").applyInArrow(_repeated(width, anchors, shards), "shard long, keys binary, words binary")
+    return found.groupBy("shard").applyInArrow(_gather, "key long, found binary")
+
+
+def _starts(found: bytes | None) -> np.ndarray:
+    return np.frombuffer(found or b"", "<u4").astype(np.int64)
 
 
 def _covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
@@ -132,7 +144,7 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
             at = at[at + block <= ends[np.searchsorted(ends, at, "right")]] if len(at) else at
             yield _rows(hashes[at], at, batch.column(0).to_numpy(), ends, buckets, "<u4")
 
-    hits = _by_text(docs.select("key", "text").mapInArrow(probes, PACKED), "<u4", block)
+    hits = _by_text(docs.select("key", "text").mapInArrow(probes, PACKED), "<u4", buckets, block)
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words and checksum of each text; of those with hits also the text and the hits."""
@@ -147,7 +159,7 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
                 found], names=["key", "doc_id", "n_words", "sha256", "text", "found"])
 
     texts = written(docs.join(hits, "key", "left").select("key", "text", "doc_id", "found").mapInArrow(
-        summaries, "key long, doc_id long, n_words long, sha256 string, text string, found array<binary>"), "passage-hits")
+        summaries, "key long, doc_id long, n_words long, sha256 string, text string, found binary"), "passage-hits")
     near = texts.where("found is not null")
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +173,7 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
             at = np.concatenate([np.zeros(0, np.int64), *at])
             yield _rows(hashes[at], at, batch.column(0).to_numpy(), offsets[1:], buckets, "<u8")
 
-    repeats = _by_text(near.select("key", "text", "found").mapInArrow(extended, PACKED), "<u8")
+    repeats = _by_text(near.select("key", "text", "found").mapInArrow(extended, PACKED), "<u8", buckets)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,14 +185,12 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
                 out["n_words"].append(len(words))
                 out["n_removed"].append(int(gone.sum()))
                 out["kept_sha256"].append(hashlib.sha256(left).hexdigest())
-                out["text"].append(left.decode())
+                out["text"].append(left.decode() if found else None)
             yield pa.RecordBatch.from_pydict(out, pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), (
                 "n_removed", pa.int64()), ("kept_sha256", pa.string()), ("text", pa.string())]))
 
-    found = near.select("key", "text", "doc_id", "n_words", "sha256").join(repeats, "key", "left")
-    same = [F.lit(0).cast("long").alias("n_removed"), F.col("sha256").alias("kept_sha256"), F.lit(None).cast("string").alias("text")]
-    found = written(found, "passage-repeats")
-    return (texts.where("found is null").select("doc_id", "n_words", *same)
-            .unionAll(found.where("found is null").select("doc_id", "n_words", *same))
-            .unionAll(found.where("found is not null").select("doc_id", "text", "found").mapInArrow(
-                kept, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string")))
+    found = near.select("key", "text", "doc_id").join(repeats, "key", "left").select("doc_id", "text", "found")
+    return texts.where("found is null").select(
+        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("sha256").alias("kept_sha256"),
+        F.lit(None).cast("string").alias("text")).unionAll(found.mapInArrow(
+            kept, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"))
