@@ -31,13 +31,13 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "
 SETS = ("0123456789", "aeiouy", "AEIOUY", "bcdfghjklmnpqrstvwxz", "BCDFGHJKLMNPQRSTVWXZ", "áàâäãéèêëíìîïóòôöõúùûü", "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜ",
         "аеиоуыэюя", "АЕИОУЭЮЯ", "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "ΑΕΗΙΟΥΩ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?=[A-Za-z0-9._%+-])(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PART = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-ADDRESS = rf"(?<![\d.])(?:{PART}\.){{3}}{PART}(?!\d|\.\d)"
-PHONE = r"(?<![\d+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
-NUMBER = r"(?<![\d])\d{4}(?:[ -]?\d{4}){2}(?:[ -]?\d{1,4}){0,2}(?!\d)"
-NAME = rf"(?<=\b(?:{'|'.join(TITLES)})\.? )\p{{Lu}}[\p{{Ll}}]+(?:[ -]\p{{Lu}}[\p{{Ll}}]+)?"
-GIVEN = rf"(?<![\p{{L}}])(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)})(?![\p{{L}}])(?: \p{{Lu}}\p{{Ll}}+)?"
+ADDRESS = rf"(?=\d)(?<![\d.])(?:{PART}\.){{3}}{PART}(?!\d|\.\d)"
+PHONE = r"(?=\+)(?<![\d+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
+NUMBER = r"(?=\d)(?<![\d])\d{4}(?:[ -]?\d{4}){2}(?:[ -]?\d{1,4}){0,2}(?!\d)"
+NAME = rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(TITLES)})\.? )\p{{Lu}}[\p{{Ll}}]+(?:[ -]\p{{Lu}}[\p{{Ll}}]+)?"
+GIVEN = rf"(?=\p{{Lu}})(?<![\p{{L}}])(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)})(?![\p{{L}}])(?: \p{{Lu}}\p{{Ll}}+)?"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, PHONE, NUMBER, NAME, GIVEN))
 
 
