@@ -24,7 +24,7 @@ from ragspark.session import share_package
 
 ROWS = 4  # min-hashes in a band
 MISSED = 1e-9  # chance at most that a pair at the threshold agrees on no band
-PART = 4_000_000  # shingles of a cell that one task compares with themselves
+PART = 2_000_000  # shingles of a cell that one task compares with themselves
 
 
 def _bands(percent: int) -> int:
@@ -65,8 +65,10 @@ def _links(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between similar texts of each group (cell, i, j); parts i and j of a cell meet in one group."""
 
     def compare(table: pa.Table) -> pa.Table:
-        values, offsets = shingle_sets(*word_hashes(table["text"], lower=True), size)
-        sets = [values[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        sets = []
+        for batch in small_batches(table.select(["text"]).to_batches(), 0):
+            values, offsets = shingle_sets(*word_hashes(batch.column(0), lower=True), size)
+            sets += [values[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
         halves = table["i"][0] != table["j"][0]
         found = similar_links(sets, percent, table["part"].to_numpy() == table["i"].to_numpy() if halves else None)
         ids = table["id"].to_numpy()

@@ -38,10 +38,12 @@ class _Groups:
 def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """A row of 64-bit words per set; about four bits per token of the largest set, 16,384 at most."""
     bits = 1 << min(14, max(7, int(4 * max(map(len, sets))).bit_length()))
-    out = np.zeros((len(sets), bits), bool)
-    for row, s in zip(out, sets):
+    out = np.empty((len(sets), bits // 8), np.uint8)
+    for i, s in enumerate(sets):
+        row = np.zeros(bits, bool)
         row[(s >> np.uint64(17)) & np.uint64(bits - 1)] = True
-    return np.packbits(out, axis=1).view(np.uint64)
+        out[i] = np.packbits(row)
+    return out.view(np.uint64)
 
 
 def _levels(bitmaps: np.ndarray, sizes: np.ndarray) -> list[tuple]:

@@ -68,13 +68,18 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         shrink: float = 1e-4) -> Model:
     """Minimise the non-negative positive-unlabelled logistic risk with Adam over texts given as sorted features."""
     n, m = len(positive), len(unlabelled)
-    in_p, in_u = (np.bincount(np.concatenate([np.zeros(0, np.int64), *x]), minlength=SPACE) for x in (positive, unlabelled))
+    in_p, in_u = np.zeros(SPACE), np.zeros(SPACE)
+    for counts, sets in ((in_p, positive), (in_u, unlabelled)):
+        for x in sets:
+            counts[x] += 1
     # How many standard errors a feature's share of toxic texts lies from its share of all texts.
     pooled = (in_p + in_u + 1) / (n + m + 2)
     apart = np.abs(in_p / max(n, 1) - in_u / max(m, 1)) / np.sqrt(pooled * (1 - pooled) * (1 / max(n, 1) + 1 / max(m, 1)))
     features = np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
     features = features[apart[features] >= CERTAIN]
-    texts = [np.searchsorted(features, x[np.isin(x, features, assume_unique=True)]) for x in positive + unlabelled]
+    place = np.full(SPACE, -1)
+    place[features] = np.arange(len(features))
+    texts = [at[at >= 0] for at in (place[x] for x in positive + unlabelled)]
     at = np.concatenate([np.zeros(0, np.int64), *texts])
     row = np.repeat(np.arange(n + m), [len(x) for x in texts])
     w = np.zeros(len(features) + 1)
@@ -110,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Mod
         ids.orderBy(order, "doc_id").limit(2 * EXAMPLES).withColumn("toxic", F.lit(False)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, size=1 << 20):
             sets = [{f for w in set((t or "").encode().split()) for f in word_features(w)} for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.array(sorted(s), "<u4").tobytes() for s in sets], pa.binary())],
                                              names=["toxic", "features"])
@@ -118,8 +123,10 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Mod
     # A fixed number of ids picks the examples, so it is broadcast; only examples reach the driver.
     examples = docs.select("doc_id", "text").join(F.broadcast(written(picked, "toxicity-examples")), "doc_id")
     sets: dict[bool, dict[bytes, np.ndarray]] = {True: {}, False: {}}
-    for r in examples.select("toxic", "text").mapInArrow(features, "toxic boolean, features binary").toLocalIterator():
-        sets[r.toxic][bytes(r.features)] = np.frombuffer(r.features, "<u4").astype(np.int64)  # copies count once
+    found = written(examples.select("toxic", "text").mapInArrow(features, "toxic boolean, features binary"), "toxicity-features")
+    for r in found.toLocalIterator():
+        held = bytes(r.features)
+        sets[r.toxic][held] = np.frombuffer(held, "<u4")  # copies count once
     return fit(list(sets[True].values()), list(sets[False].values()), prior)
 
 
