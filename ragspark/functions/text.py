@@ -86,7 +86,7 @@ def iso_instant(value: Column) -> Column:
 
     Anything else, including other offsets and fractional seconds, gives null.
     """
-    shaped = value.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|\+00:00)$")
+    shaped = value.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|\+00:00)\z")
     body = F.substring(value, 1, 19)
     parsed = F.try_to_timestamp(body, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     return F.when(F.coalesce(shaped, F.lit(False)), parsed)

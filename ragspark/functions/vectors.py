@@ -28,6 +28,12 @@ def vector_problem(vec: Column, dim: Column | int) -> Column:
     )
 
 
+def embedding_failure(vec: Column, dim: int) -> Column:
+    """Why an embedder's answer can't be stored, or null. Texts without tokens rightly have zero vectors."""
+    problem = vector_problem(vec, dim)
+    return F.when(problem != "zero vector", problem)
+
+
 def is_valid_vector(vec: Column, dim: Column | int) -> Column:
     """A vector a collection accepts: the right length, all finite, not all zero."""
     return F.coalesce(vector_problem(vec, dim).isNull(), F.lit(False))

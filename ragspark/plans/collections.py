@@ -12,12 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ragspark.functions.vectors import embedding_failure
 from ragspark.operators import collection as coll
 from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
 from ragspark.operators.storage import materialize
 from ragspark.plans.texts import chunk_tokens
 from ragspark.session import run_dir
-from ragspark.sources.store import CHUNK_SCHEMA, CollectionStore
+from ragspark.sources.store import CHUNK_SCHEMA, CollectionStore, set_aside_failed
 from ragspark.sources.tables import read_table
 from ragspark.operators.partitioning import broadcast_if_small
 
@@ -99,18 +100,18 @@ def open_collection(spark: SparkSession, data_dir: str, name: str = "notes", emb
                     dimension: int = 64, metric: str = "cosine", store_root: str | None = None) -> DataFrame:
     """A collection's settings, creating an empty collection when the name is new.
 
-    A listed name opened with other settings fails.
+    A name that the store lists is opened as it is; opening it with other settings fails.
     """
-    conf = settings(spark, data_dir)
-    row = _listed(conf, name).select("embedder", "dimension", "metric").first()
+    store = CollectionStore.seeded(spark, store_root or run_dir(spark, "open_collection"), data_dir)
+    listed = _listed(store.settings.read(), name)
+    row = listed.select("embedder", "dimension", "metric").first()
     if row is not None:
         if (row.embedder, row.dimension, row.metric) != (embedder, dimension, metric):
             raise ValueError(f"collection {name!r} exists with embedder {row.embedder}, dimension {row.dimension}, "
                              f"metric {row.metric}")
-        counts = coll.counts(stored_rows(spark, data_dir), _listed(conf, name))
-        return _listed(conf, name).join(counts.select("collection", "entries"), "collection").select(
-            "collection", "embedder", "dimension", "metric", F.lit(False).alias("created"), "entries")
-    store = CollectionStore.seeded(spark, store_root or run_dir(spark, "open_collection"), data_dir)
+        entries = store.chunks.read().filter(F.col("collection") == F.lit(name)).agg(F.count_distinct("chunk_id")).first()[0]
+        return listed.select("collection", "embedder", "dimension", "metric", F.lit(False).alias("created"),
+                             F.lit(entries).cast("long").alias("entries"))
     new = spark.createDataFrame([(name, embedder, dimension, metric)],
                                 "collection string, embedder string, dimension int, metric string")
     store.settings.append(new.select("*", F.lit(None).cast("int").alias("chunk_size"),
@@ -120,6 +121,13 @@ def open_collection(spark: SparkSession, data_dir: str, name: str = "notes", emb
     return new.select("*", F.lit(True).alias("created"), F.lit(0).cast("long").alias("entries"))
 
 
+def append_embedded(store: CollectionStore, rows: DataFrame, dimension: int) -> None:
+    """Append embedded rows to a store; those whose embedding failed go to a table of their own."""
+    rows = materialize(rows, f"{store.root}/embedded-{uuid.uuid4().hex[:12]}")
+    store.chunks.append(rows.filter(embedding_failure(F.col("embedding"), dimension).isNull()))
+    set_aside_failed(store, rows, dimension)
+
+
 def ingest_texts(spark: SparkSession, data_dir: str, name: str = "plain_texts", embedder=DEFAULT_EMBEDDER,
                  metric: str = "cosine", store_root: str | None = None) -> DataFrame:
     """Embed whole documents into a collection, skipping ids already stored; report the counts.
@@ -140,7 +148,7 @@ def ingest_texts(spark: SparkSession, data_dir: str, name: str = "plain_texts",
     batch = vectors.select("chunk_id", F.lit(name).alias("collection"), F.col("chunk_id").alias("doc_id"),
                            F.lit(0).alias("chunk_no"), "text", "embedding", "metadata",
                            F.lit(0).cast("long").alias("batch_id"), F.localtimestamp().alias("added_at"))
-    store.chunks.append(batch)
+    append_embedded(store, batch, embedder.dim)
     conf = store.settings.read().filter(F.col("collection") == F.lit(name))
     if conf.isEmpty():
         store.settings.append(spark.createDataFrame(
@@ -170,10 +178,10 @@ def chunks_to_embed(spark: SparkSession, data_dir: str, name: str = "kb_docs", e
     missing = chunks.join(stored, "chunk_id", "left_anti").select("chunk_id", "file_id", "chunk_no", "text")
     missing = materialize(missing, f"{store.root}/pending-{uuid.uuid4().hex[:12]}")
     vectors = embed(missing, "text", embedder=embedder, batch_size=batch_size, key="chunk_id")
-    store.chunks.append(vectors.select(
+    append_embedded(store, vectors.select(
         "chunk_id", F.lit(name).alias("collection"), F.col("file_id").cast("string").alias("doc_id"),
         F.col("chunk_no").cast("int"), "text", "embedding", F.create_map().cast("map<string,string>").alias("metadata"),
-        F.lit(0).cast("long").alias("batch_id"), F.localtimestamp().alias("added_at")))
+        F.lit(0).cast("long").alias("batch_id"), F.localtimestamp().alias("added_at")), embedder.dim)
     return missing
 
 
@@ -219,6 +227,10 @@ def load_or_build(spark: SparkSession, data_dir: str, name: str = "commit_fields
     """
     from ragspark.plans import indexing
 
+    if store_root:
+        kept = indexing.stored_chunks(spark, store_root, name)
+        if not kept.isEmpty():
+            return kept.select("chunk_id", "doc_id", "text", "metadata", F.lit(False).alias("built"))
     stored = stored_rows(spark, data_dir).filter(F.col("collection") == F.lit(name))
     if not stored.isEmpty():
         rows = load_collection(spark, data_dir, name)

@@ -9,6 +9,7 @@ are never repeated by a recomputed stage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +34,7 @@ from ragspark.operators.storage import first_version, materialize, write_version
 from ragspark.plans.commits import MESSAGE_COLUMNS
 from ragspark.session import run_dir
 from ragspark.sources.commit_files import commit_records, unreadable_files
-from ragspark.sources.store import CHUNK_SCHEMA, CollectionStore
+from ragspark.sources.store import CHUNK_SCHEMA, CollectionStore, set_aside_failed
 from ragspark.sources.tables import read_table
 
 CHUNK_COLUMNS = ["chunk_id", "doc_id", "chunk_no", "text", "embedding", "metadata"]
@@ -92,7 +93,9 @@ def write_collection(spark: SparkSession, store: CollectionStore, chunks: DataFr
     settings = store.settings.read().filter(F.col("collection") == F.lit(collection))
     # Only valid vectors are stored, one row per id, and an id already stored is never written
     # again, so a failed embedding never reaches the collection and indexing twice adds nothing.
-    store.chunks.append(new_rows(_store_rows(chunks, collection), stored, settings))
+    rows = _store_rows(chunks, collection)
+    store.chunks.append(new_rows(rows, stored, settings))
+    set_aside_failed(store, rows, embedder.dim)
     return store.chunks.read().filter(F.col("collection") == F.lit(collection))
 
 
@@ -101,6 +104,11 @@ def stored_chunks(spark: SparkSession, store_root: str, collection: str) -> Data
     return CollectionStore(spark, store_root).chunks.read().filter(F.col("collection") == F.lit(collection))
 
 
+def _run_folder(root: str) -> str:
+    """A new folder for one run's working tables, so that a store can be indexed again and again."""
+    return f"{root}/run-{uuid.uuid4().hex[:12]}"
+
+
 def _entry_count(store: CollectionStore, collection: str) -> int:
     rows = store.chunks.read().filter(F.col("collection") == F.lit(collection))
     return rows.select(F.count_distinct("chunk_id").alias("n")).first()["n"]
@@ -114,11 +122,11 @@ def index_message_commits(spark: SparkSession, commits: DataFrame, collection: s
     and after are written to the store's ``index_log`` table.
     """
     root = store_root or run_dir(spark, "index_commits")
-    materialize(commits.filter(~has_hash()).withColumn("problem", commit_problem()), f"{root}/quarantine")
+    materialize(commits.filter(~has_hash()).withColumn("problem", commit_problem()), f"{_run_folder(root)}/quarantine")
     docs = latest_per_hash(commits.select(*MESSAGE_COLUMNS))
     docs = docs.select(F.col("commit_hash").alias("doc_id"), message_text().alias("text"),
                        message_metadata().alias("metadata"))
-    chunks = materialize(chunk_and_embed(docs, token_chunker(512, 20), embedder), f"{root}/embedded")
+    chunks = materialize(chunk_and_embed(docs, token_chunker(512, 20), embedder), f"{_run_folder(root)}/embedded")
     store = CollectionStore(spark, root)
     before = _entry_count(store, collection)
     write_collection(spark, store, chunks, collection, embedder, "cosine", 512, 20)
@@ -184,9 +192,9 @@ def index_commit_log_b(spark: SparkSession, data_dir: str, collection: str = "co
     """Diff-shape commits as indented blocks, sentence chunks (512 / 50), embedded and stored."""
     root = store_root or run_dir(spark, "index_commit_log_b")
     docs = materialize(commit_block_documents(read_table(spark, data_dir, "commit_log_b"))
-                       .select("doc_id", "doc_no", "text", "metadata"), f"{root}/documents")
+                       .select("doc_id", "doc_no", "text", "metadata"), f"{_run_folder(root)}/documents")
     chunks = materialize(chunk_and_embed(docs, sentence_chunker(512, 50), embedder, id_cols=["doc_no"]),
-                         f"{root}/embedded")
+                         f"{_run_folder(root)}/embedded")
     write_collection(spark, CollectionStore(spark, root), chunks, collection, embedder, "cosine", 512, 50)
     return docs
 
@@ -207,9 +215,9 @@ def index_directory(spark: SparkSession, data_dir: str, collection: str = "kb_do
     """A folder of text files as documents, chunked, embedded ten texts per request and stored."""
     root = store_root or run_dir(spark, "index_directory")
     files = read_table(spark, data_dir, "text_files").select("path", "content", "size_bytes")
-    docs = materialize(directory_documents(files), f"{root}/documents")
+    docs = materialize(directory_documents(files), f"{_run_folder(root)}/documents")
     chunks = materialize(chunk_and_embed(docs.filter(F.col("n_tokens") > 0), chunker or sentence_chunker(512, 50),
-                                         embedder, batch_size), f"{root}/embedded")
+                                         embedder, batch_size), f"{_run_folder(root)}/embedded")
     write_collection(spark, CollectionStore(spark, root), chunks, collection, embedder, "cosine", 512, 50)
     return docs
 
@@ -231,11 +239,11 @@ def index_export_files(spark: SparkSession, data_dir: str, collection: str = "co
     """Raw JSON export files of all shapes rendered per record; unreadable files quarantined; chunks stored."""
     root = store_root or run_dir(spark, "index_export_files")
     files = read_table(spark, data_dir, "export_files").select("file_id", "file_name", "shape", "content")
-    materialize(unreadable_files(files), f"{root}/quarantine")
-    rendered = materialize(render_records(commit_records(files)), f"{root}/records")
+    materialize(unreadable_files(files), f"{_run_folder(root)}/quarantine")
+    rendered = materialize(render_records(commit_records(files)), f"{_run_folder(root)}/records")
     docs = rendered.select(F.concat_ws("#", F.col("file_id").cast("string"), F.col("record_no").cast("string"))
                            .alias("doc_id"), "text", "metadata")
-    chunks = materialize(chunk_and_embed(docs, token_chunker(512, 20), embedder), f"{root}/embedded")
+    chunks = materialize(chunk_and_embed(docs, token_chunker(512, 20), embedder), f"{_run_folder(root)}/embedded")
     write_collection(spark, CollectionStore(spark, root), chunks, collection, embedder, "cosine", 512, 20)
     return rendered
 

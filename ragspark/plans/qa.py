@@ -218,23 +218,32 @@ def _query_hits(spark: SparkSession, data_dir: str, k: int = 3) -> tuple[DataFra
     return hits, questions
 
 
+def _asked(hits: DataFrame, questions: DataFrame) -> DataFrame:
+    """Every question with its hits; one without hits has a single empty text, so it is asked bare."""
+    return questions.join(hits.select("query_id", "rank", "text"), "query_id", "left").select(
+        "query_id", "question", F.coalesce("rank", F.lit(1)).alias("rank"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def synthesize(spark: SparkSession, data_dir: str, k: int = 3, generator=DEFAULT_GENERATOR) -> DataFrame:
     """One answer per question from its packed context, folding the answers of several packs into one."""
     hits, questions = _query_hits(spark, data_dir, k)
-    return fold_packs(_packs(hits, questions), generator)
+    packs = _packs(hits, questions)
+    bare = questions.join(hits.select("query_id"), "query_id", "left_anti").select(
+        "query_id", "question", F.lit(0).alias("pack_no"), F.lit("").alias("context"))
+    return fold_packs(packs.unionByName(bare), generator)
 
 
 def refine_synthesis(spark: SparkSession, data_dir: str, k: int = 3, generator=DEFAULT_GENERATOR) -> DataFrame:
     """A first answer from the top hit, refined with each further hit in rank order."""
     hits, questions = _query_hits(spark, data_dir, k)
-    return refine(hits.join(questions, "query_id"), generator)
+    return refine(_asked(hits, questions), generator)
 
 
 def tree_summarize(spark: SparkSession, data_dir: str, k: int = 3, generator=DEFAULT_GENERATOR,
                    fan_in: int = 2) -> DataFrame:
     """Hits summarized in groups of ``fan_in``, then the summaries summarized until one answer remains."""
     hits, questions = _query_hits(spark, data_dir, k)
-    return tree_fold(hits.join(questions, "query_id"), generator, fan_in)
+    return tree_fold(_asked(hits, questions), generator, fan_in)
 
 
 def ask_directory(spark: SparkSession, data_dir: str, k: int = 3, embedder=DEFAULT_EMBEDDER,

@@ -18,8 +18,11 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ragspark.functions.vectors import embedding_failure
+
 CHUNK_SCHEMA = T.StructType([
     T.StructField("chunk_id", T.StringType()),
     T.StructField("collection", T.StringType()),
@@ -152,3 +155,10 @@ class CollectionStore:
         from ragspark.sources.tables import table_path
 
         return cls(spark, root, [table_path(data_dir, "chunk_store")], [table_path(data_dir, "collections")])
+
+
+def set_aside_failed(store: CollectionStore, rows: DataFrame, dimension: int) -> None:
+    """Write rows whose embedding failed to a new table under ``failed`` with the reason; a later run embeds them again."""
+    problem = embedding_failure(F.col("embedding"), dimension)
+    rows.select("collection", "chunk_id", "text", problem.alias("problem")).filter("problem is not null").write.parquet(
+        f"{store.root}/failed/run={uuid.uuid4().hex[:12]}")

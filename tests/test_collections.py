@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_matches_sql
 from ragspark.plans import collections as colls
+from ragspark.plans import indexing
 
 
 @pytest.mark.parametrize("job,sql", [(colls.validate_collection, colls.VALIDATE_COLLECTION_SQL),
@@ -61,3 +62,40 @@ def test_clear_keeps_settings(spark, odd, tmp_path):
     assert rows.filter("collection = 'scratch'").count() == 0
     again = colls.clear_collection(spark, odd, "scratch", store_root=str(tmp_path / "c"))
     assert again.count() == rows.count()
+
+
+def test_failed_embeddings_are_set_aside_and_tried_again(spark, sf0001, tmp_path):
+    class DownEmbedder:
+        """An embedder whose endpoint doesn't answer."""
+
+        name, dim = "hash-md5-64", 64
+
+        def __call__(self, texts):
+            return [None] * len(texts)
+
+    root = str(tmp_path / "store")
+    down = colls.ingest_texts(spark, sf0001, embedder=DownEmbedder(), store_root=root).first()
+    assert down.entries_after == down.entries_before
+    failed = spark.read.parquet(f"{root}/failed")
+    assert failed.count() > 0 and {r.problem for r in failed.collect()} == {"empty vector"}
+    up = colls.ingest_texts(spark, sf0001, store_root=root).first()
+    assert up.entries_after == up.entries_before + failed.count()
+
+
+def test_a_store_is_opened_built_and_indexed_again(spark, sf0001, tmp_path):
+    root = str(tmp_path / "store")
+    assert colls.open_collection(spark, sf0001, store_root=root).first().created
+    assert not colls.open_collection(spark, sf0001, store_root=root).first().created
+    with pytest.raises(ValueError, match="exists"):
+        colls.open_collection(spark, sf0001, metric="l2", store_root=root)
+    other = str(tmp_path / "built")
+    built = [colls.load_or_build(spark, sf0001, store_root=other).select("chunk_id", "built").collect() for _ in range(2)]
+    assert {r.built for r in built[0]} == {True} and {r.built for r in built[1]} == {False}
+    assert {r.chunk_id for r in built[0]} == {r.chunk_id for r in built[1]}
+    for job in (indexing.index_commit_log_c, indexing.index_commit_log_b, indexing.index_directory, indexing.index_export_files):
+        again = str(tmp_path / job.__name__)
+        counts = []
+        for _ in range(2):
+            job(spark, sf0001, store_root=again)
+            counts.append(spark.read.parquet(f"{again}/chunks/part-*").count())
+        assert counts[0] == counts[1] > 0

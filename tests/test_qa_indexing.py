@@ -9,6 +9,8 @@ from ragspark.functions.hashing import hash_embed
 from ragspark.functions.text import TOKEN_RE
 from ragspark.operators.chunking import window_spans
 from ragspark.plans import indexing, qa
+from ragspark.plans.retrieval import attach_sources
+from ragspark.plans.sources import to_questions
 
 TEMPLATE = "Context information:\n{context}\n\nQuery: {question}\n\nResponse:"
 
@@ -107,3 +109,15 @@ def test_window_spans_cover_text():
 def test_synthesis_modes_answer_every_question_with_hits(spark, sf001, job):
     rows = job(spark, sf001).collect()
     assert rows and all((r.response is None) != (r.error is None) for r in rows)
+
+
+@pytest.mark.parametrize("job", [qa.synthesize, qa.refine_synthesis, qa.tree_summarize])
+def test_every_runnable_question_gets_one_answer(spark, sf0001, job):
+    def generator(prompt: str) -> str:
+        return "with context" if prompt.startswith("Context information:") else f"bare: {prompt}"
+
+    questions = {r.query_id: r.question for r in to_questions(spark, sf0001).collect()}
+    found = {r.query_id for r in attach_sources(spark, sf0001).select("query_id").distinct().collect()}
+    got = job(spark, sf0001, generator=generator).collect()
+    assert sorted(r.query_id for r in got) == sorted(questions)
+    assert all(r.error is None and r.response == ("with context" if r.query_id in found else f"bare: {questions[r.query_id]}") for r in got)
