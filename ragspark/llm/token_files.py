@@ -10,7 +10,6 @@ file when its task has ended, so a lost executor leaves no half-written file.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +24,7 @@ from ragspark.session import share_package
 
 SEGMENT = 1 << 22
 BLOCK = 1 << 20
-MEMO = 1_500_000  # distinct words kept by a Python worker
+MEMO = 800_000  # distinct words kept by a Python worker
 MARKS = b".,;:!?*#%&$"
 
 FILE_SCHEMA = ("shard int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -54,18 +53,22 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.parts: dict[bytes, bytes] = {}
         self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
-    def _part(self, word: bytes) -> bytes:
-        if (ids := self.parts.get(word)) is None:
-            ids = self.parts[word] = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        return ids
+    def _ids(self, word: bytes) -> np.ndarray:
+        if word not in self.known:
+            self._learn(word)
+        at = self.known[word]
+        return self.ids[self.starts[at]:self.starts[at + 1]]
 
     def _learn(self, word: bytes) -> None:
-        low = word if b"<|" in word else word.lower()  # special tokens are matched as they are written
+        special = b"<|" in word  # special tokens are matched as they are written
+        low = word if special else word.lower()
         core = low.rstrip(MARKS)
-        ids = np.frombuffer(self._part(core) + self._part(low[len(core):]) if core[-1:].isalnum() else self._part(low), np.uint32)
+        if core != word and not special and core[-1:].isalnum():
+            ids = np.concatenate([self._ids(core), *([self._ids(low[len(core):])] if len(core) < len(low) else [])])
+        else:
+            ids = np.array(self.tokenizer.encode(low.decode(), add_special_tokens=False).ids, np.uint32)
         n = len(self.known)
         first, last = self.starts[n], self.starts[n] + len(ids)
         if last > len(self.ids):
