@@ -9,7 +9,9 @@ file when its task has ended, so a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +28,10 @@ SEGMENT = 1 << 22
 BLOCK = 1 << 20
 MEMO = 800_000  # distinct words kept by a Python worker
 MARKS = b".,;:!?*#%&$"
+# Byte-level tokenizers write each byte as one character: as itself where that is visible, else as the next one from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_UNSEEN = [b for b in range(256) if b not in _VISIBLE]
+BYTE_LETTERS = "".join(chr(b if b in _VISIBLE else 256 + _UNSEEN.index(b)) for b in range(256))
 
 FILE_SCHEMA = ("shard int, first long, n_tokens long, doc_ids array<long>, lengths array<long>, "
                "symbols binary, freqs binary, "
@@ -37,58 +43,49 @@ _ARROW = pa.schema([
                                    ("words", pa.binary()), ("crc32", pa.int64())])))])
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of texts by a tokenizer that lower-cases and drops white space.
 
     Such a tokenizer never joins characters across white space, so a text's ids
-    are those of its words on end. Each distinct word is encoded once and kept,
-    as are words without the marks that end them.
+    are those of its words on end. Each distinct word is encoded once and kept, with
+    its ids as little-endian unsigned 32-bit integers, as are words without the marks
+    that end them. Words of small Latin, Greek or Cyrillic letters alone go straight
+    to a byte-level tokenizer's model, as nothing in them needs normalizing or splitting.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
+        self.model = self.tokenizer.model
+        self.direct = all(self._model_ids(w) == self._full_ids(w) for w in ("words", "größe", "λόγος", "слово"))
 
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
+    def _full_ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
-    def _ids(self, word: bytes) -> np.ndarray:
-        if word not in self.known:
-            self._learn(word)
-        at = self.known[word]
-        return self.ids[self.starts[at]:self.starts[at + 1]]
+    def _model_ids(self, word: str) -> list[int]:
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [token.id for token in self.model.tokenize(letters)]
 
-    def _learn(self, word: bytes) -> None:
+    def __missing__(self, word: bytes) -> bytes:
         special = b"<|" in word  # special tokens are matched as they are written
         low = word if special else word.lower()
         core = low.rstrip(MARKS)
         if core != word and not special and core[-1:].isalnum():
-            ids = np.concatenate([self._ids(core), *([self._ids(low[len(core):])] if len(core) < len(low) else [])])
+            ids = self[core] + (self[low[len(core):]] if len(core) < len(low) else b"")
         else:
-            ids = np.array(self.tokenizer.encode(low.decode(), add_special_tokens=False).ids, np.uint32)
-        n = len(self.known)
-        first, last = self.starts[n], self.starts[n] + len(ids)
-        if last > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids)), np.uint32)])
-        if n + 2 > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[first:last] = ids
-        self.starts[n + 1] = last
-        self.known[word] = n
+            text = low.decode()
+            plain = self.direct and text.isalpha() and (text.isascii() or (
+                max(text) < "\u0530" and text == text.lower() and unicodedata.is_normalized("NFC", text)))
+            ids = array("I", self._model_ids(text) if plain else self._full_ids(text)).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        if len(self.known) > MEMO:
-            self._forget()
-        for word in words:
-            if word not in self.known:
-                self._learn(word)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        first, n = self.starts[at], self.starts[at + 1] - self.starts[at]
-        return self.ids[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        if len(self) > MEMO:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
 
 
 @lru_cache(maxsize=1)
