@@ -5,16 +5,19 @@ A passage of ``size`` words covers at least one aligned block of ``block`` =
 all texts serve as anchors, and every rolling window of that length probes them.
 Hits are then extended to maximal repeats: each ``size``-word window around a hit
 is kept if the same words start elsewhere too, and its words go. Windows travel
-as packed hashes, one row per slice of texts and bucket of hashes.
+as packed hashes, one row per slice of texts and bucket of hashes; texts travel
+compressed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +122,25 @@ def _covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        data, offsets = text_bytes(batch.column(1))
+        texts = [zlib.compress(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), batch.column(2)], names=["key", "text", "doc_id"])
+
+
+def _with_texts(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The same rows in slices, each with its texts: some ``size`` bytes of them, or one text if it is longer."""
+    for batch in batches:
+        first, held, texts = 0, 0, []
+        for last, data in enumerate(batch.column(1), 1):
+            texts.append(zlib.decompress(data.as_buffer()))
+            held += len(texts[-1])
+            if held >= size or last == len(batch):
+                yield batch.slice(first, last - first), texts
+                first, held, texts = last, 0, []
+
+
 def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
     """Texts without the words of passages that repeat.
 
@@ -148,23 +170,22 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words and checksum of each text; of those with hits also the text and the hits."""
-        for batch in small_batches(batches):
-            data, offsets = text_bytes(batch.column(1))
-            words = [data[a:b].tobytes().split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            found = batch.column(3)
+        for batch, texts in _with_texts(batches):
+            words, found = [t.split() for t in texts], batch.column(3)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array([len(w) for w in words], pa.int64()),
                 pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words]),
-                pa.array([t if f else None for t, f in zip(batch.column(1).to_pylist(), found.is_valid().to_pylist())], pa.string()),
-                found], names=["key", "doc_id", "n_words", "sha256", "text", "found"])
+                pc.if_else(found.is_valid(), batch.column(1), pa.scalar(None, pa.binary())), found],
+                names=["key", "doc_id", "n_words", "sha256", "text", "found"])
 
-    texts = written(docs.join(hits, "key", "left").select("key", "text", "doc_id", "found").mapInArrow(
-        summaries, "key long, doc_id long, n_words long, sha256 string, text string, found binary"), "passage-hits")
+    texts = docs.mapInArrow(_compressed, "key long, text binary, doc_id long")
+    texts = written(texts.join(hits, "key", "left").select("key", "text", "doc_id", "found").mapInArrow(
+        summaries, "key long, doc_id long, n_words long, sha256 string, text binary, found binary"), "passage-hits")
     near = texts.where("found is not null")
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words, offsets = word_hashes(batch.column(1))
+        for batch, texts in _with_texts(batches):
+            words, offsets = word_hashes(pa.array(texts, pa.large_string()))
             hashes, at = window_hashes(words, size), []
             for first, end, found in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column(2).to_pylist()):
                 starts = _starts(found)
@@ -176,10 +197,10 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
     repeats = _by_text(near.select("key", "text", "found").mapInArrow(extended, PACKED), "<u8", buckets)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = {"doc_id": batch.column(0).to_pylist(), "n_words": [], "n_removed": [], "kept_sha256": [], "text": []}
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                words = text.encode().split()
+        for batch, texts in _with_texts(batches):
+            out = {"doc_id": batch.column(2).to_pylist(), "n_words": [], "n_removed": [], "kept_sha256": [], "text": []}
+            for text, found in zip(texts, batch.column(3).to_pylist()):
+                words = text.split()
                 gone = _covered(_starts(found), size, len(words))
                 left = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
                 out["n_words"].append(len(words))
@@ -189,7 +210,7 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict(out, pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), (
                 "n_removed", pa.int64()), ("kept_sha256", pa.string()), ("text", pa.string())]))
 
-    found = near.select("key", "text", "doc_id").join(repeats, "key", "left").select("doc_id", "text", "found")
+    found = near.select("key", "text", "doc_id").join(repeats, "key", "left").select("key", "text", "doc_id", "found")
     return texts.where("found is null").select(
         "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("sha256").alias("kept_sha256"),
         F.lit(None).cast("string").alias("text")).unionAll(found.mapInArrow(
