@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -175,7 +174,7 @@ def remove_repeats(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array([len(w) for w in words], pa.int64()),
                 pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words]),
-                pc.if_else(found.is_valid(), batch.column(1), pa.scalar(None, pa.binary())), found],
+                pa.array([t if f else None for t, f in zip(batch.column(1).to_pylist(), found.is_valid().to_pylist())], pa.binary()), found],
                 names=["key", "doc_id", "n_words", "sha256", "text", "found"])
 
     texts = docs.mapInArrow(_compressed, "key long, text binary, doc_id long")

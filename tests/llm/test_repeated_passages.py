@@ -43,5 +43,12 @@ def test_kept_words_equal_brute_force(spark, size):
     assert all(r.text is None or hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_many_megabytes_of_text(spark):
+    words = [f"{i}-" * 6000 for i in range(200)]
+    rows = [(i, " ".join(words[15 * i:15 * i + 45] if i % 3 else words[5 * i:5 * i + 20])) for i in range(12)] * 2 + [(99, "alone")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 7).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got) == brute(rows, 7)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"), 35).count() == 0
