@@ -1,8 +1,9 @@
-"""Benchmark passages inside documents, found by rare word n-grams and scored by local alignment.
+"""Benchmark passages inside documents, found by common word pairs and scored by local alignment.
 
-The rarer half of each test item's three-word sequences, counted over all
-documents, are its seeds. Where a document holds a seed, Smith-Waterman alignment
-compares the words around it with the item, so edited copies are found too.
+An alignment with few edits keeps many of a test item's two-word sequences, close
+together. Wherever a document holds enough of them, Smith-Waterman alignment
+compares the words around them with the item; no other place can reach the score
+asked for, so edited copies are found however their edits lie.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from ragspark.llm.words import small_batches, window_hashes, word_hashes
 from ragspark.session import share_package
 
-SEED = 3  # words in a seed
+SEED = 2  # words in a seed
+LEAST = 3  # words of an item that can match
 ITEMS = 2000  # test items compared at a time; they travel with the tasks
 CELLS = 1 << 21  # alignment cells computed at a time
+PAIRS = 1 << 21  # seeds of items in documents examined at a time
 PROBE = np.uint64((1 << 20) - 1)
 
 
@@ -45,31 +48,40 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray,
     return best, end
 
 
-def _windows(at: np.ndarray, item: np.ndarray, word: np.ndarray, sizes: np.ndarray, n: int) -> Iterator[tuple[int, int, int]]:
-    """Spans (item, first, last) of a text of n words around seeds: word ``word`` of ``item`` found at ``at``."""
-    order = np.lexsort((at - word, item))
-    held = None
-    for i, start in zip(item[order].tolist(), (at - word)[order].tolist()):
-        slack = int(sizes[i]) // 4 + 2
-        first, last = max(0, start - slack), min(n, start + int(sizes[i]) + slack)
-        if held and held[0] == i and first <= held[2] and last - held[1] <= 4 * int(sizes[i]) + 16:
-            held = (i, held[1], last)
-        else:
-            if held:
-                yield held
-            held = (i, first, last)
-    if held:
-        yield held
-
-
-def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All n-grams of the items with item and position, in order of their hashes."""
-    grams = [window_hashes(x, SEED) for x in items]
-    gram = np.concatenate([np.zeros(0, np.uint64), *grams])
-    item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-    word = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])
+def _parts(at: np.ndarray, n: np.ndarray, reach: int) -> Iterator[slice]:
+    """Slices of the seeds found at words ``at`` that stand for some PAIRS of ``n`` each and overlap by ``reach`` words."""
+    total, first = np.cumsum(n), 0
+    while first < len(at):
+        last = max(int(np.searchsorted(total, total[first] + PAIRS)), int(np.searchsorted(at, at[first] + 2 * reach)))
+        yield slice(first, last)
+        first = int(np.searchsorted(at, at[last] - reach)) if last < len(at) else last
+
+
+def _windows(at: np.ndarray, pair: np.ndarray, need: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where documents hold ``need`` seeds of an item within ``reach`` words: a seed's index, first and last word.
+
+    ``pair`` numbers the document and item of each seed. All alignments with so many
+    seeds, and no longer than ``reach``, lie within one of the windows.
+    """
+    order = np.argsort(pair, kind="stable")
+    end = np.arange(len(order)) + need[order] - 1
+    start = np.flatnonzero(end < len(order))
+    a, b = order[start], order[end[start]]
+    near = (pair[a] == pair[b]) & (at[b] - at[a] + SEED <= reach[a])
+    a, b = a[near], b[near]
+    first, last = at[b] + SEED - reach[a], at[a] + reach[a]
+    # Windows that start close together become one of at most four times the reach.
+    place = first // (2 * reach[a])
+    new = np.flatnonzero(np.diff(pair[a], prepend=-1) | np.diff(place, prepend=0))
+    return a[new], first[new], last[np.append(new[1:], len(a))[:len(new)] - 1]
+
+
+def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct seeds of each item, in order of their hashes, and their items."""
+    grams = [np.unique(window_hashes(x, SEED)) for x in items]
+    gram, item = np.concatenate(grams), np.repeat(np.arange(len(items)), [len(g) for g in grams])
     order = np.argsort(gram, kind="stable")
-    return gram[order], item[order], word[order]
+    return gram[order], item[order]
 
 
 class _Lookup:
@@ -88,46 +100,33 @@ class _Lookup:
 
 
 def _compare(docs: DataFrame, ids: list[int], items: list[np.ndarray], threshold: float) -> DataFrame:
-    gram, item, word = _seeds(items)
-    lookup = _Lookup(gram)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(lookup.hashes), np.int64)
-        for batch in small_batches(batches):
-            seen += np.bincount(lookup.find(window_hashes(word_hashes(batch.column(1), lower=True)[0], SEED))[1], minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["seed", "n"])
-
-    # One row per n-gram of the items at hand.
-    counted = docs.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
-    seen = np.zeros(len(lookup.hashes) + 1, np.int64)
-    for seed, n in counted:
-        seen[seed] = n
-    often = seen[np.searchsorted(lookup.hashes, gram)]
-    order = np.lexsort((gram, often, item))
-    sizes = np.bincount(item, minlength=len(items))
-    rank = np.arange(len(gram)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    rare = np.sort(order[rank < np.repeat((sizes + 1) // 2, sizes)])
-    gram, item, word = gram[rare], item[rare], word[rare]
+    gram, item = _seeds(items)
     seeds, lengths = _Lookup(gram), np.array([len(x) for x in items])
     first, last = np.searchsorted(gram, seeds.hashes), np.searchsorted(gram, seeds.hashes, "right")
+    # m matches and e edits score m - e and leave at most e + 1 runs of matches, so at least m - e - 1 seeds;
+    # they take at most m + e words of the text.
+    need = np.maximum(np.ceil(threshold * lengths).astype(np.int64) - 1, 1)
+    reach = np.ceil((2 - threshold) * lengths).astype(np.int64)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, offsets = word_hashes(batch.column(1), lower=True)
             at, seed = seeds.find(window_hashes(words, SEED))
-            doc = np.searchsorted(offsets, at, "right") - 1
-            spans = []
-            for d, (a, b) in enumerate(zip(*(np.searchsorted(doc, np.arange(len(batch)), s).tolist() for s in ("left", "right")))):
-                if a < b:
-                    n = last[seed[a:b]] - first[seed[a:b]]
-                    each = np.repeat(first[seed[a:b]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                    spans += [(d, *w) for w in _windows(np.repeat(at[a:b] - offsets[d], n), item[each], word[each], lengths, int(offsets[d + 1] - offsets[d]))]
+            n, spans = last[seed] - first[seed], []
+            for part in _parts(at, n, int(reach.max())):
+                many = n[part]
+                mine = item[np.repeat(first[seed[part]] - (np.cumsum(many) - many), many) + np.arange(many.sum())]
+                place = np.repeat(at[part], many)
+                doc = np.searchsorted(offsets, place, "right") - 1
+                found_at, a, b = _windows(place, doc * len(items) + mine, need[mine], reach[mine])
+                doc, mine = doc[found_at], mine[found_at]
+                spans += zip(doc.tolist(), mine.tolist(), (np.maximum(a, offsets[doc]) - offsets[doc]).tolist(),
+                             (np.minimum(b, offsets[doc + 1]) - offsets[doc]).tolist())
             spans.sort(key=lambda s: lengths[s[1]])
             found: dict[tuple, tuple] = {}
             while spans:
                 size = int(lengths[spans[-1][1]])
-                part = spans[-max(1, CELLS // (size * 5 + 16) // 8):]
+                part = spans[-max(1, CELLS // (size * 6 + 16) // 8):]
                 del spans[-len(part):]
                 texts = [words[offsets[d] + a:offsets[d] + b] for d, _, a, b in part]
                 best, end = align([items[i] for _, i, _, _ in part], texts)
@@ -154,9 +153,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     (exclusive). The score is the alignment's, 1 for each word that matches and -1
     for each that differs, is missing or is added, divided by the item's words; rows
     from ``threshold`` on are returned. Words are split at white space with A-Z
-    lower-cased. Items of fewer than three words and null or empty texts have no
-    seeds and never match. Items are compared in blocks, however many there are.
-    Repeated rows are compared one by one; other columns are ignored.
+    lower-cased. Items of fewer than three words and null or empty texts never match,
+    nor do places without two words in a row in common. Items are compared in blocks,
+    however many there are. Repeated rows are compared one by one; other columns are
+    ignored.
     """
     share_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -166,7 +166,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
         mine = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         words, offsets = word_hashes(pa.array([r.text for r in mine], pa.string()), lower=True)
         items = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-        used = [i for i, x in enumerate(items) if len(x) >= SEED]
+        used = [i for i, x in enumerate(items) if len(x) >= LEAST]
         found = _compare(docs, [mine[i].item_id for i in used], [items[i] for i in used], threshold) if used else docs.limit(0).selectExpr(
             "doc_id", "0L item_id", "0D score", "0L first_word", "0L end_word")
         out = found if out is None else out.unionAll(found)

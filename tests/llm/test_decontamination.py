@@ -53,6 +53,30 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark, monkeypatch,
         assert 0.5 <= r.score <= 1 and abs(r.first_word - first) <= 6 and abs(r.end_word - end) <= 6
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_evenly_edited_copies_are_found(spark, every):
+    rng = random.Random(every)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(rng.randint(15, 60))] for _ in range(40)]
+    docs = []
+    for i, item in enumerate(items):  # made-up leak: every few words one is replaced
+        copy = [f"new{j}" if j % every == every - 1 else w for j, w in enumerate(item)]
+        docs.append((i, " ".join(["before"] * 30 + copy + ["after"] * 30), "x"))
+    got = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, " ".join(x), "") for i, x in enumerate(items)], ITEMS))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i) for i in range(40)}
+
+
+@pytest.mark.parametrize("pairs_at_a_time", [1 << 21, 50])
+def test_every_place_that_reaches_the_score_is_found(spark, monkeypatch, pairs_at_a_time):
+    monkeypatch.setattr(decontamination, "PAIRS", pairs_at_a_time)
+    rng = random.Random(8)
+    items = [rng.choices("abcdef", k=rng.randint(3, 14)) for _ in range(12)]
+    docs = [rng.choices("abcdefghijklmnop", k=rng.randint(0, 150)) for _ in range(60)]
+    got = find_leaks(spark.createDataFrame([(d, " ".join(x), "") for d, x in enumerate(docs)], DOCS),
+                     spark.createDataFrame([(i, " ".join(x), "") for i, x in enumerate(items)], ITEMS)).collect()
+    scores = {(d, i): plain_score(item, doc) / len(item) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.score for r in got} == {k: s for k, s in scores.items() if s >= 0.5}
+
+
 def test_empty_tables(spark):
     one, none = spark.createDataFrame([(1, "a b c d", "")], DOCS), spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([(1, "a b c d", "")], ITEMS)
