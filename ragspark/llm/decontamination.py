@@ -26,6 +26,11 @@ PAIRS = 1 << 21  # seeds of items in documents examined at a time
 PROBE = np.uint64((1 << 20) - 1)
 
 
+def _caseless_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, alike in capitals and small letters of any script, and the offsets of each text's words."""
+    return word_hashes(pa.array([t and t.casefold() for t in texts.to_pylist()], pa.large_string()))
+
+
 def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of each pair: its score and the text word where it ends.
 
@@ -110,7 +115,7 @@ def _compare(docs: DataFrame, ids: list[int], items: list[np.ndarray], threshold
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words, offsets = word_hashes(batch.column(1), lower=True)
+            words, offsets = _caseless_words(batch.column(1))
             at, seed = seeds.find(window_hashes(words, SEED))
             n, spans = last[seed] - first[seed], []
             for part in _parts(at, n, int(reach.max())):
@@ -152,11 +157,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     One row per document row and item: doc_id, item_id, score, first_word, end_word
     (exclusive). The score is the alignment's, 1 for each word that matches and -1
     for each that differs, is missing or is added, divided by the item's words; rows
-    from ``threshold`` on are returned. Words are split at white space with A-Z
-    lower-cased. Items of fewer than three words and null or empty texts never match,
-    nor do places without two words in a row in common. Items are compared in blocks,
-    however many there are. Repeated rows are compared one by one; other columns are
-    ignored.
+    from ``threshold`` on are returned. Words are split at white space and compared
+    without regard to case, in every script. Items of fewer than three words and null
+    or empty texts never match, nor do places without two words in a row in common.
+    Items are compared in blocks, however many there are. Repeated rows are compared
+    one by one; other columns are ignored.
     """
     share_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -164,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     blocks, out = benchmark.count() // ITEMS + 1, None
     for block in range(blocks):
         mine = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        words, offsets = word_hashes(pa.array([r.text for r in mine], pa.string()), lower=True)
+        words, offsets = _caseless_words(pa.array([r.text for r in mine], pa.string()))
         items = [words[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
         used = [i for i, x in enumerate(items) if len(x) >= LEAST]
         found = _compare(docs, [mine[i].item_id for i in used], [items[i] for i in used], threshold) if used else docs.limit(0).selectExpr(

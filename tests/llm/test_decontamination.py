@@ -65,6 +65,14 @@ def test_evenly_edited_copies_are_found(spark, every):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i) for i in range(40)}
 
 
+def test_capitals_of_every_script_match(spark):
+    items = ["été à la forêt où l'élève était", "mañana él pidió más café también", "die große Straße führt über Köln",
+             "ο λόγος της ζωής είναι ωραίος", "это очень длинный русский текст"]
+    docs = [(i, f"x y {t.upper()} z", "") for i, t in enumerate(items)]
+    got = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, t, "") for i, t in enumerate(items)], ITEMS))
+    assert sorted((r.doc_id, r.item_id, r.score, r.first_word) for r in got.collect()) == [(i, i, 1.0, 2) for i in range(5)]
+
+
 @pytest.mark.parametrize("pairs_at_a_time", [1 << 21, 50])
 def test_every_place_that_reaches_the_score_is_found(spark, monkeypatch, pairs_at_a_time):
     monkeypatch.setattr(decontamination, "PAIRS", pairs_at_a_time)
