@@ -101,7 +101,7 @@ def find_secrets(docs: DataFrame, weights: list[float]) -> DataFrame:
     words = matches(F.col("text"), WORD)
     known = F.lit(np.array(weights))
     long = F.filter(F.arrays_zip(words.alias("word"), starts(F.col("text"), words, WORD).alias("start")),
-                    lambda w: w["word"].rlike("[0-9+/_=-]|[a-z][A-Z]|^[A-Z]+$") & (log_ratio(w["word"], known) >= CERTAIN))
+                    lambda w: log_ratio(w["word"], known) >= CERTAIN)
     spans = F.transform(long, lambda w: F.struct(w["start"].alias("start"), F.lit(len(KINDS)).alias("kind"),
                                                  (w["start"] + F.length(w["word"])).alias("end")))
     found = found.select("doc_id", "k0", "k1", "k2", base.alias("base"), spans.alias("random"))

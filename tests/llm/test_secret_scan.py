@@ -55,6 +55,20 @@ def test_random_strings_are_told_from_words(spark):
     assert got[0].spans == "random:4:26"
 
 
+def test_random_letters_alone_are_told_from_words(spark):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    key = lambda n: "".join(rng.choices(letters, k=n))
+    word = lambda: "".join(rng.choices(["inter", "nation", "al", "ment", "con", "sti", "tu", "tion", "able", "over", "ress"], k=8))
+    samples = [(i, f"{word()} token={key(40)} {word()}", "") for i in range(500)]
+    weights = train(samples_from(spark.createDataFrame(samples, SCHEMA)))
+    rows = [(i, f"see {key(24)} here", "") for i in range(100)] + [(i, f"see {key(24).capitalize()} here", "") for i in range(100, 200)]
+    rows += [(i, f"see {word()} here", "") for i in range(200, 300)]
+    got = {r.doc_id: r.n_random for r in find_secrets(spark.createDataFrame(rows, SCHEMA), weights).collect()}
+    assert sum(got[i] for i in range(100)) >= 95 and sum(got[i] for i in range(100, 200)) >= 95
+    assert sum(got[i] for i in range(200, 300)) == 0
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert find_secrets(empty, train(samples_from(empty))).count() == 0
