@@ -36,9 +36,33 @@ PART = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?=\d)(?<![\d.])(?:{PART}\.){{3}}{PART}(?!\d|\.\d)"
 PHONE = r"(?=\+)(?<![\d+])\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
 NUMBER = r"(?=\d)(?<![\d])\d{4}(?:[ -]?\d{4}){2}(?:[ -]?\d{1,4}){0,2}(?!\d)"
+# Forms of telephone numbers without a country code.
+NATIONAL = (
+    r"(?:\d[ -]?)?\(\d{2,5}\)[ -]?(?:\d{3}[ .-]?\d{4}|\d{3}[ -]\d\d[ -]\d\d|\d{6,8}|\d{2,4}[ -]\d{4}|\d\d(?:[ -]\d\d){2,3})",
+    r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+    r"0\d{1,4}[ /-](?:\d{6,8}|\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d\d){2,3})",
+    r"00\d{1,3}(?:[ -]\d{2,4}){3,5}",
+    r"[6-9]\d\d(?:[ -]\d{3}[ -]\d{3}|(?:[ -]\d\d){3})",
+    r"\d{3}[ -]\d{7}",
+)
+# Forms of identity, tax, insurance, card and account numbers.
+IDENTITY = (
+    r"\d{3}[ -]\d\d[ -]\d{4}",
+    r"\d{3}-\d{3}-\d{3}[ -]\d\d",
+    r"\d{3}\.\d{3}\.\d{3}-\d\d",
+    r"[12] \d\d \d\d (?:\d\d|2[AB]) \d{3} \d{3}(?: \d\d)?",
+    r"\d{4}[ -]\d{6}(?:[ -]\d{5})?",
+    r"(?:\d{8}|[XYZ]-?\d{7})-?[A-Z]",
+    r"[A-Z]{2} ?\d\d ?\d\d ?\d\d ?[A-D]",
+    r"[A-Z]{6}\d\d[A-Z]\d\d[A-Z]\d{3}[A-Z]",
+    r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2}(?: ?\d{4}){1,5}(?: ?[A-Z0-9]{1,3})?",
+    r"\d{9,11}",
+)
+SHORT = rf"(?=[(\dA-Z])(?<![\p{{L}}\d])(?<!\d[.,])(?:{'|'.join(NATIONAL + IDENTITY)})(?![\p{{L}}\d]|[.,]\d)"
 NAME = rf"(?=\p{{Lu}})(?<=\b(?:{'|'.join(TITLES)})\.? )\p{{Lu}}[\p{{Ll}}]+(?:[ -]\p{{Lu}}[\p{{Ll}}]+)?"
 GIVEN = rf"(?=\p{{Lu}})(?<![\p{{L}}])(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)})(?![\p{{L}}])(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, PHONE, NUMBER, NAME, GIVEN))
+ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, ADDRESS, PHONE, NUMBER, SHORT, NAME, GIVEN))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -108,7 +132,7 @@ def surrogate(entity: Column, key: str) -> Column:
     return (F.when(entity.contains("@"), F.concat(_once(name, lambda n: _mixed(n, key)), end))
             .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _addresses(entity, key))
             .when(entity.rlike(r"^\+"), F.concat(F.regexp_extract(entity, r"^\+\d+", 0), _once(F.regexp_replace(entity, r"^\+\d+", ""), lambda n: _mixed(n, key))))
-            .when(entity.rlike(r"^\d"), _mixed(entity, key))
+            .when(entity.rlike(r"\d"), _mixed(entity, key))
             .otherwise(_names(entity, key)))
 
 
@@ -126,9 +150,10 @@ def clashes(docs: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (doc_id, text) with personal data replaced: doc_id, text, n_entities.
 
-    E-mail and IPv4 addresses, phone numbers with a country code, numbers of 12 to
-    20 digits, and names after a title or with a common given name are replaced. All
-    other text stays as it is, null too. Raises ValueError if two entities would share
+    E-mail and IPv4 addresses, phone numbers with a country or area code, common forms
+    of identity and account numbers, other numbers of 9 to 20 digits, and names after a
+    title or with a common given name are replaced. All other text stays as it is, null
+    too. Raises ValueError if two entities would share
     a surrogate. Repeated rows are replaced alike; other columns are ignored.
     """
     if clash := clashes(docs, key).first():

@@ -38,6 +38,22 @@ def test_entities_are_replaced_and_the_rest_stays(spark):
     assert other[3] != got[3].text and other[5] == got[5].text
 
 
+def test_national_phone_and_identity_numbers_are_replaced(spark):
+    numbers = ["(743) 555-3824", "743-555-3824", "743.555.3824", "1-743-555-3824", "7435553824", "8 (495) 555-38-24", "01 23 45 67 89",
+               "01.23.45.67.89", "030 12345678", "0171/1234567", "020 7946 0958", "044 555 38 24", "0049 171 555 3824", "612 345 678",
+               "912 34 56 78", "210 5553824", "123-45-6789", "123-456-789 01", "123.456.789-09", "1 85 05 78 006 084 36", "3782 822463 10005",
+               "12345678Z", "X1234567L", "AB 12 34 56 C", "ABCDEF85T10A562S", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "12345678901"]
+    plain = ["on 01-02-2024 10:30", "2024-01-02 10:30:00", "in 1999-2004 (2004) 112", "costs 1,234,567.89 or 12 345 678", "pi is 3.14159265358",
+             "room 12-345", "0.123456789", "pages 100-200, 300-400", "ISO 8601 and RFC 2822"]
+    rows = [(i, f"see {t}, now", "") for i, t in enumerate(numbers + plain)]
+    got = {r.doc_id: r for r in replace_entities(spark.createDataFrame(rows, SCHEMA), "key").collect()}
+    for i, text, _ in rows:
+        assert shape(got[i].text) == shape(text)
+        assert (got[i].n_entities, got[i].text != text) == ((1, True) if i < len(numbers) else (0, False)), text
+    for i, number in enumerate(numbers):
+        assert sum(a == b for a, b in zip(got[i].text[4:], number) if a.isdigit()) < sum(c.isdigit() for c in number) / 2, number
+
+
 def test_surrogates_are_distinct_over_whole_formats(spark):
     rng = random.Random(1)
     every = [f"{a}{b}@x.io" for a in "abcdefghijklmnopqrstuvwxyz" for b in range(10)]
