@@ -87,12 +87,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, most: f
 
 
 def mixed_words(docs: DataFrame, weights: Sequence[float], share: float, most: float, seed: int = 0) -> DataFrame:
-    """What the mix takes of each document: doc_id, size, source_size, target and taken, all in words."""
+    """What the mix takes of each document: doc_id, size, source_size, target and taken, all in words, and shards.
+
+    ``shards`` lists the shard of each time that the mix takes the document, in ascending order.
+    """
     sizes = written(docs.select("doc_id", "source", n_words().alias("size"), _block(seed).alias("block")), "mix-sizes")
     targets = written(source_targets(sizes, weights, share, most), "mix-targets")
-    times = choose_blocks(sizes, targets, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
-    times = times.toDF("mix_source", "mix_block", "times")
+    times = choose_blocks(sizes, targets, seed).groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    times = times.toDF("mix_source", "mix_block", "shards").withColumn("times", F.size("shards"))
     found = sizes.join(times, (F.col("block") == F.col("mix_block")) & F.col("source").eqNullSafe(F.col("mix_source")), "left")
     targets = targets.withColumnRenamed("source", "name")
     return found.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"),
+        F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))

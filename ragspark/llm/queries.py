@@ -39,7 +39,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix of all sources takes of each document."""
+    """How many words a mix of all sources takes of each document, and the shards they go to."""
     return mixed_words(read_table(spark, folder, "documents"), WEIGHTS, SHARE, MOST)
 
 

@@ -53,11 +53,14 @@ def test_sources_come_near_their_targets(spark):
 def test_mixed_rows_keep_their_columns_and_fill_even_shards(spark):
     df = spark.createDataFrame(invented(2), SCHEMA)
     mixed = mix_sources(df, (5, 2, 1), 1.5, 2.0).collect()
-    words = {r.doc_id: r.taken for r in mixed_words(df, (5, 2, 1), 1.5, 2.0).collect()}
-    seen = Counter()
+    told = mixed_words(df, (5, 2, 1), 1.5, 2.0).collect()
+    words = {r.doc_id: r.taken for r in told}
+    seen, shards = Counter(), defaultdict(list)
     for r in mixed:
+        shards[r.doc_id].append(r.mix_shard)
         seen[r.doc_id] += len((r.text or "").split())
     assert all(seen[d] == n for d, n in words.items())
+    assert all(r.shards == sorted(shards[r.doc_id]) for r in told)
     shards = Counter(r.mix_shard for r in mixed)
     assert len(shards) == 16 and max(shards.values()) < 1.5 * min(shards.values())
     assert all(r.size in ("x", None) for r in mixed)
