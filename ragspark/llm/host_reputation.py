@@ -82,7 +82,8 @@ def reputations(pages: DataFrame, long_suffixes: Sequence[str] = ()) -> DataFram
                          F.greatest(mean - 1.645 * deviation, F.lit(0.0)).alias("lower_bound"))
 
 
-def judge_pages(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, str]], limit: float = 0.3) -> DataFrame:
+def judge_pages(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, str]], limit: float = 0.3,
+                long_suffixes: Sequence[str] = ()) -> DataFrame:
     """Every row of ``pages`` (page_id, url) with host, path, rule, verdict, bad_share and lower_bound.
 
     ``labels`` (page_id, bad) holds labelled outcomes; pages without one count for
@@ -90,10 +91,11 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str,
     fits. Other pages are blocked where their host's bad share is above ``limit``
     with 95 % certainty. A null url, or one without ://, has an empty host and path;
     such pages share the reputation of the empty host. Of repeated labels the worst counts.
+    ``long_suffixes`` are suffixes of two labels, such as co.uk, under which domains are registered.
     """
     pages = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     labels = labels.groupBy("page_id").agg(F.max(F.col("bad").cast("int")).alias("bad"))
-    known = reputations(pages.join(labels, "page_id", "left"))
+    known = reputations(pages.join(labels, "page_id", "left"), long_suffixes)
     rule, ruled = (matching_rule(F.col("host"), F.col("path"), rules, i) for i in (0, 1))
     return pages.join(known, "host", "left").select(
         "page_id", "host", "path", rule.alias("rule"),

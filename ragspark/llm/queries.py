@@ -26,6 +26,17 @@ PASSAGE = 35  # words
 WEIGHTS, SHARE, MOST = (5, 2, 1), 1.5, 2.0  # of sources; of all words; times a source's size
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
+# Common suffixes of two labels under which domains are registered.
+LONG_SUFFIXES = tuple(f"{name}.{country}" for country, names in {
+    "uk": "co org ac gov me ltd plc net sch nhs", "au": "com net org edu gov id asn", "nz": "co net org ac govt school geek", "za": "co org net ac gov web",
+    "jp": "co ne or ac go ad ed gr lg", "kr": "co ne or ac go re pe", "in": "co net org ac gov edu res firm gen ind", "br": "com net org gov edu blog",
+    "cn": "com net org gov edu ac", "tw": "com net org gov edu idv", "hk": "com net org gov edu idv", "sg": "com net org gov edu per",
+    "my": "com net org gov edu", "id": "co or ac go web sch my", "th": "co or ac go in", "ph": "com net org gov edu", "vn": "com net org gov edu",
+    "tr": "com net org gov edu bel web gen", "il": "co org ac gov net muni", "mx": "com net org gob edu", "ar": "com net org gob edu",
+    "co": "com net org gov edu", "pe": "com net org gob edu", "es": "com org nom gob edu", "gr": "com net org gov edu", "pl": "com net org gov edu",
+    "pt": "com org gov edu", "ua": "com net org gov edu", "ru": "com net org msk spb", "at": "co or ac gv", "hu": "co org", "fr": "com asso nom gouv",
+    "ng": "com net org gov edu", "ke": "co or ac go", "eg": "com net org gov edu", "sa": "com net org gov edu", "pk": "com net org gov edu"}.items() for name in names.split())
+
 
 def surrogate_texts(spark: SparkSession, folder: str, key: str = "ragspark") -> DataFrame:
     """Documents with personal data replaced by surrogates; keep ``key`` secret in production."""
@@ -49,7 +60,7 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     A page's label is that of the document with its number.
     """
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
-    return judge_pages(read_table(spark, folder, "pages"), labels, URL_RULES)
+    return judge_pages(read_table(spark, folder, "pages"), labels, URL_RULES, long_suffixes=LONG_SUFFIXES)
 
 
 def held_out() -> Column:

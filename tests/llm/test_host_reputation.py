@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ragspark.llm.host_reputation import judge_pages
+from ragspark.llm.queries import LONG_SUFFIXES
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 PAGES, LABELS = "page_id long, url string, host string", "page_id long, bad int, url string"
@@ -45,5 +46,14 @@ def test_few_labels_are_shrunk_and_many_decide(spark):
     assert by_host["worst.bad.io"].bad_share > 0.8
 
 
+def test_hosts_under_a_long_suffix_learn_from_their_own_domain(spark):
+    hosts = [(f"www.{d}.co.uk", int(d == "bad"), 40) for d in ("bad", "b", "c", "d", "e")] + [("shop.bad.co.uk", None, 1), ("shop.b.co.uk", None, 1)]
+    rows = [(h, bad) for h, bad, n in hosts for _ in range(n)]
+    pages = spark.createDataFrame([(i, f"http://{h}/", "") for i, (h, _) in enumerate(rows)], PAGES)
+    labels = spark.createDataFrame([(i, bad, "") for i, (_, bad) in enumerate(rows) if bad is not None], LABELS)
+    share = {r.host: r.bad_share for r in judge_pages(pages, labels, [], long_suffixes=LONG_SUFFIXES).collect()}
+    assert share["shop.bad.co.uk"] > 0.5 > 0.1 > share["shop.b.co.uk"]
+
+
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], PAGES), spark.createDataFrame([], LABELS), RULES).count() == 0
