@@ -12,9 +12,11 @@ from ragspark.llm.decontamination import find_leaks
 from ragspark.llm.exact_copies import exact_copies as group_exact_copies
 from ragspark.llm.host_reputation import judge_pages
 from ragspark.llm.mixing import mixed_words
+from ragspark.llm.piece_codec import decode_pieces, encode_pieces
 from ragspark.llm.repeated_passages import remove_repeats
 from ragspark.llm.secret_scan import find_secrets, samples_from, train
 from ragspark.llm.shingle_join import group_similar
+from ragspark.llm.source_divergence import divergences
 from ragspark.llm.surrogates import replace_entities
 from ragspark.llm.tables import new_path
 from ragspark.llm.token_files import read_token_files, write_token_files
@@ -109,3 +111,20 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None)
     write_token_files(read_table(spark, folder, "documents"), path,
                       tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
     return read_token_files(spark, path, with_ids=False)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the ten terms that mark each source."""
+    return divergences(read_table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids and back: the number of ids, and checksums of ids and decoded text.
+
+    ``model`` defaults to the piece tokenizer in the folder that TOKENIZER_DIR names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
