@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -118,6 +119,43 @@ class PieceEncoder:
         return np.frombuffer(b"".join(map(self.run_ids.__getitem__, runs)), "<i4")
 
 
+class PieceDecoder:
+    """Joins the texts of pieces for many rows at once; the library decodes what isn't plain."""
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = model = SentencePieceProcessor(model_file=path)
+        ids = range(model.get_piece_size())
+        texts = [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else None
+                 if model.is_control(i) or model.is_unknown(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        # A space that begins the first piece is the one that encoding puts before every text. So first pieces have texts of their own.
+        prefixed = model.decode(model.encode("a")) == "a" and model.id_to_piece(model.encode("a"))[0][:1] == SPACE
+        firsts = [t[1:] if t and prefixed and t[:1] == b" " and not model.is_byte(i) else t for i, t in zip(ids, texts)]
+        self.texts = pa.array(texts + firsts, pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """A text for each list; null and empty lists have an empty one."""
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+        flat, size = ids.flatten().to_numpy().astype(np.int64), len(self.texts) // 2
+        if len(flat) and not 0 <= flat.min() <= flat.max() < size:
+            raise ValueError("the model lacks some of the ids")
+        flat[ends[:-1][np.diff(ends) > 0]] += size
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), self.texts.take(pa.array(flat))), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that make no character
+            texts = pa.nulls(len(ids), pa.string())
+        if texts.null_count:
+            texts = pa.array([self.model.decode(i.as_py()) if t is None else t for i, t in zip(ids, texts.to_pylist())], pa.string())
+        return texts
+
+
+@lru_cache(maxsize=1)
+def piece_decoder(path: str) -> PieceDecoder:
+    return PieceDecoder(path)
+
+
 @lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
     """The encoder of this Python process, so that later tasks find the runs of earlier ones."""
@@ -157,11 +195,10 @@ def decode_pieces(rows: DataFrame, model: str) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = piece_encoder(model).model.decode
+        decoder = piece_decoder(model)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [decode(ids) if ids else "" for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema=arrow)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoder.decode(part.column(1))], schema=arrow)
 
     return rows.select("doc_id", "ids").mapInArrow(run, schema)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from ragspark.llm.piece_codec import RUNS, PieceEncoder, decode_pieces, encode_pieces
+from ragspark.llm.piece_codec import RUNS, PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 PARTS = ["  ", " ", "▁", "a", "e", "the", "ing", "é", "́", "\n", "\t", "\x00", "ﬁ", "23", "__", ".", ",", "->", "日本", "語", "🙂", "İ", "हि", "न्",
@@ -40,6 +41,16 @@ def test_long_runs_without_spaces(encoder):
         assert encoder.encode(text).tolist() == encoder.model.encode(text)
 
 
+def test_texts_of_any_ids_are_those_of_the_library():
+    decoder, draw = PieceDecoder(MODEL), random.Random(4)
+    size = decoder.model.get_piece_size()
+    for most in 259, 300, size:  # mostly single bytes, many spaces, all pieces
+        rows = [[draw.randrange(most) for _ in range(draw.randrange(5))] for _ in range(300)] + [None]
+        for part in rows, *([row] for row in rows):
+            expected = [decoder.model.decode(row) if row else "" for row in part]
+            assert decoder.decode(pa.array(part, pa.list_(pa.int32()))).to_pylist() == expected
+
+
 def test_tables_round_trip(spark):
     texts = [None, "", " ", "a  b\n", "x" * 40_000, "▁", "naïve 日本語 🙂", "same", "same"]
     rows = [(i if i % 4 else None, t, "clash") for i, t in enumerate(texts)] + [(8, "same", "clash")]
