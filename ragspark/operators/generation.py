@@ -4,8 +4,9 @@ The request body is built in the JVM in one of three shapes (prompt, records,
 chat); a service turns a list of bodies into ``(status, response body)``
 pairs; the response is parsed in the JVM by the strict rules. Services run in
 Arrow-batched pandas UDFs, so the partition count bounds the number of
-concurrent calls to a remote endpoint. A call that raises is retried with
-backoff; a call that still fails becomes a row error, never a job failure.
+concurrent calls to a remote endpoint. A call that raises, or meets a busy or
+failing server, is retried with backoff; one that still fails becomes a row
+error, never a job failure.
 
 ``LocalCompletionService`` is the offline default: an extractive model that
 answers with the context sentence sharing the most distinct tokens with the
@@ -33,6 +34,7 @@ from ragspark.session import share_package
 CONTEXT_HEAD = "Context information:\n"
 QUERY_MARK = "\n\nQuery: "
 RESPONSE_MARK = "\n\nResponse:"
+TRY_AGAIN = {408, 429, 500, 502, 503, 504}  # statuses of a busy or failing server
 
 
 def split_prompt(prompt: str) -> tuple[str, str]:
@@ -116,26 +118,33 @@ class HttpCompletionService:
         return out
 
 
-def call_service(bodies: list[str], service, batch_size: int = 1, retries: int = 2,
+def call_service(bodies: list[str | None], service, batch_size: int = 1, retries: int = 2,
                  backoff: float = 0.5) -> list[tuple[int | None, str | None, str | None]]:
-    """(status, body, transport error) per request, retrying failed calls."""
-    results: list = []
-    for start in range(0, len(bodies), batch_size):
-        chunk = bodies[start:start + batch_size]
-        attempt = 0
-        while True:
+    """(status, body, transport error) per request.
+
+    Requests whose call fails, or that a busy or failing server turns away, are sent
+    again after a growing pause; the rest of their batch isn't. Null requests are never sent.
+    """
+    results: list = [(None, None, None)] * len(bodies)
+    sent = [i for i, body in enumerate(bodies) if body is not None]
+    for start in range(0, len(sent), batch_size):
+        waiting = sent[start:start + batch_size]
+        for attempt in range(retries + 1):
+            if attempt:
+                time.sleep(backoff * 2 ** (attempt - 1))
             try:
-                replies = list(service(chunk))
-                if len(replies) != len(chunk):
-                    raise RuntimeError(f"{len(replies)} replies for {len(chunk)} requests")
-                results.extend((s, b, None) for s, b in replies)
-                break
+                replies = list(service([bodies[i] for i in waiting]))
+                if len(replies) != len(waiting):
+                    raise RuntimeError(f"{len(replies)} replies for {len(waiting)} requests")
             except Exception as exc:
-                attempt += 1
-                if attempt > retries:
-                    results.extend((None, None, f"{type(exc).__name__}: {exc}") for _ in chunk)
-                    break
-                time.sleep(backoff * attempt)
+                for i in waiting:
+                    results[i] = (None, None, f"{type(exc).__name__}: {exc}")
+                continue
+            for i, (status, body) in zip(waiting, replies):
+                results[i] = (status, body, None)
+            waiting = [i for i in waiting if results[i][0] in TRY_AGAIN]
+            if not waiting:
+                break
     return results
 
 
@@ -144,7 +153,7 @@ def service_udf(service, batch_size: int = 1, retries: int = 2, backoff: float =
 
     @F.pandas_udf("struct<status:int,response:string,transport_error:string>")
     def _call(bodies: pd.Series) -> pd.DataFrame:
-        replies = call_service(bodies.fillna("").tolist(), service, batch_size, retries, backoff)
+        replies = call_service(bodies.astype(object).where(bodies.notna(), None).tolist(), service, batch_size, retries, backoff)
         return pd.DataFrame({
             "status": pd.array([r[0] for r in replies], dtype="Int32"),
             "response": [r[1] for r in replies],
@@ -167,8 +176,7 @@ def generate(df: DataFrame, prompt_col: str = "prompt", service=DEFAULT_SERVICE,
     share_package(df.sparkSession)
     body = completion_body(F.col(prompt_col), shape, max_tokens, temperature)
     sent = df.withColumn("_body", F.when(F.col(prompt_col).isNotNull(), body))
-    sent = sent.withColumn("_reply", F.when(F.col("_body").isNotNull(),
-                                            service_udf(service, batch_size, retries)(F.col("_body"))))
+    sent = sent.withColumn("_reply", service_udf(service, batch_size, retries)(F.col("_body")))
     outcome = completion_outcome(F.col("_reply.response"), F.col("_reply.status"), lax)
     out = sent.withColumn("_outcome", outcome)
     error = (F.when(F.col("_body").isNull(), F.lit("no prompt"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 import time
 import uuid
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 DONE_MARKER = "_SUCCESS"
@@ -26,23 +25,28 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+def _at(path: str):
+    """Spark's file system of ``path``, and the path in its terms; one without a scheme lies where Spark puts such tables."""
+    context = SparkSession.active().sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()), place
 
 
 def is_file(path: str) -> bool:
-    fs, base = _fs(path)
-    return fs.get_file_info(base).type == pafs.FileType.File
+    fs, place = _at(path)
+    return fs.exists(place) and fs.getFileStatus(place).isFile()
+
+
+def subfolders(folder: str) -> list[str]:
+    """Names of the folders in ``folder``, sorted; none if it doesn't exist."""
+    fs, place = _at(folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(place) if s.isDirectory()) if fs.exists(place) else []
 
 
 def finished_versions(folder: str) -> list[str]:
     """Paths of the finished versions under ``folder``, oldest first."""
-    fs, base = _fs(folder)
-    if fs.get_file_info(base).type != pafs.FileType.Directory:
-        return []
-    names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(base))
-                   if i.type == pafs.FileType.Directory and i.base_name.startswith("v="))
-    return [f"{folder}/{n}" for n in names if is_file(f"{folder}/{n}/{DONE_MARKER}")]
+    return [f"{folder}/{name}" for name in subfolders(folder)
+            if name.startswith("v=") and is_file(f"{folder}/{name}/{DONE_MARKER}")]
 
 
 def write_version(df: DataFrame, folder: str) -> DataFrame:

@@ -13,13 +13,12 @@ import json
 import urllib.error
 import urllib.request
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragspark.functions.hashing import HashEmbedder
 from ragspark.operators import responses
-from ragspark.operators.generation import DEFAULT_SERVICE, call_service, generate
+from ragspark.operators.generation import DEFAULT_SERVICE, generate, service_udf
 from ragspark.operators.requests import embedding_batches, inputs_body, records_body
 from ragspark.operators.storage import materialize
 from ragspark.plans.retrieval import build_prompt
@@ -118,16 +117,6 @@ class HttpEmbeddingService:
         return out
 
 
-def _service_udf(service, retries: int, backoff: float):
-    @F.pandas_udf("struct<status:int,body:string,transport_error:string>")
-    def _call(bodies: pd.Series) -> pd.DataFrame:
-        replies = call_service(bodies.fillna("").tolist(), service, 1, retries, backoff)
-        return pd.DataFrame({"status": pd.array([r[0] for r in replies], dtype="Int32"),
-                             "body": [r[1] for r in replies], "transport_error": [r[2] for r in replies]})
-
-    return _call
-
-
 def embed_through_endpoint(items: DataFrame, id_col: str, text_col: str, service, batch_size: int = 16,
                            retries: int = 2, backoff: float = 0.5, out_dir: str | None = None) -> DataFrame:
     """Embed distinct (id, text) items through ``service`` in requests of ``batch_size``.
@@ -141,9 +130,9 @@ def embed_through_endpoint(items: DataFrame, id_col: str, text_col: str, service
     target = max(1, spark.sparkContext.defaultParallelism * 2)
     sent = batches.repartition(target).withColumn("_body", inputs_body(F.col("texts")))
     replies = sent.select("request_no", "ids", F.col("texts").alias("inputs"),
-                          _service_udf(service, retries, backoff)(F.col("_body")).alias("_r"))
+                          service_udf(service, 1, retries, backoff)(F.col("_body")).alias("_r"))
     replies = materialize(replies.select("request_no", "ids", "inputs", F.col("_r.status").alias("status"),
-                                         F.col("_r.body").alias("body"),
+                                         F.col("_r.response").alias("body"),
                                          F.col("_r.transport_error").alias("transport_error")),
                           out_dir or f"{run_dir(spark, 'embed_with_endpoint')}/responses")
     calls = replies.select(F.col("request_no").cast("string").alias("request_id"), "inputs",

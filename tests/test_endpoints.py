@@ -181,3 +181,41 @@ def test_retries_recover_from_failures():
 
     replies = call_service(['{"inputs": ["a b"]}'] * 3, FlakyService(), 1, retries=2, backoff=0.0)
     assert all(status == 200 and error is None for status, _, error in replies)
+
+
+def flaky(status: int):
+    """A stand-in service that turns each request away once and must never see an empty one."""
+    class Flaky:  # made here, so that it travels to the workers as a whole
+        def __init__(self):
+            self.seen, self.calls = set(), []
+
+        def __call__(self, bodies):
+            self.calls.append(list(bodies))
+            assert all(bodies)
+            new = [body not in self.seen for body in bodies]
+            self.seen.update(bodies)
+            return [(status, "busy") if n else (200, json.dumps({"predictions": ["done " + b]})) for n, b in zip(new, bodies)]
+
+    return Flaky()
+
+
+def test_busy_servers_are_asked_again_and_null_requests_never_sent():
+    from ragspark.operators.generation import call_service
+
+    for status, final in (429, 200), (503, 200), (400, 400):
+        service = flaky(status)
+        got = call_service(["a", None, "b"], service, batch_size=2, backoff=0)
+        assert [r[0] for r in got] == [final, None, final]
+        assert service.calls == [["a", "b"]] * (2 if final == 200 else 1)
+    service = flaky(503)
+    assert call_service(["a"], service, retries=0) == [(503, "busy", None)]
+
+
+def test_generate_answers_after_a_busy_reply_and_skips_null_prompts(spark):
+    from ragspark.operators.generation import generate
+
+    prompts = spark.createDataFrame([(1, "one"), (2, None), (3, "")], "id int, prompt string").coalesce(1)
+    got = {r.id: r for r in generate(prompts, service=flaky(503)).collect()}
+    assert got[1].response.startswith("done") and got[1].error is None
+    assert got[2].response is None and got[2].error == "no prompt"
+    assert got[3].response.startswith("done")
