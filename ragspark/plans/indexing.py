@@ -30,11 +30,12 @@ from ragspark.operators.commits import (
     message_text,
 )
 from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
+from ragspark.operators.merging import current_chunks, merge_documents
 from ragspark.operators.storage import first_version, materialize, write_version
 from ragspark.plans.commits import MESSAGE_COLUMNS
 from ragspark.session import run_dir
 from ragspark.sources.commit_files import commit_records, unreadable_files
-from ragspark.sources.store import CHUNK_SCHEMA, CollectionStore, set_aside_failed
+from ragspark.sources.store import CHUNK_SCHEMA, CollectionStore, Store, set_aside_failed
 from ragspark.sources.tables import read_table
 
 CHUNK_COLUMNS = ["chunk_id", "doc_id", "chunk_no", "text", "embedding", "metadata"]
@@ -83,12 +84,7 @@ def _store_rows(chunks: DataFrame, collection: str, batch_id: int = 0) -> DataFr
 def write_collection(spark: SparkSession, store: CollectionStore, chunks: DataFrame, collection: str, embedder,
                      metric: str, size: int | None, overlap: int | None) -> DataFrame:
     """Append embedded chunks to ``collection`` in ``store``, recording its settings once; returns the stored rows."""
-    conf = store.settings.read().filter(F.col("collection") == F.lit(collection))
-    if conf.isEmpty():
-        store.settings.append(spark.createDataFrame(
-            [(collection, embedder.name, embedder.dim, metric, size, overlap)],
-            "collection string, embedder string, dimension int, metric string, chunk_size int, chunk_overlap int",
-        ).withColumn("created_at", F.localtimestamp()))
+    _record_settings(spark, store, collection, embedder, metric, size, overlap)
     stored = store.chunks.read().filter(F.col("collection") == F.lit(collection))
     settings = store.settings.read().filter(F.col("collection") == F.lit(collection))
     # Only valid vectors are stored, one row per id, and an id already stored is never written
@@ -100,8 +96,8 @@ def write_collection(spark: SparkSession, store: CollectionStore, chunks: DataFr
 
 
 def stored_chunks(spark: SparkSession, store_root: str, collection: str) -> DataFrame:
-    """The rows a job stored for ``collection`` under ``store_root``."""
-    return CollectionStore(spark, store_root).chunks.read().filter(F.col("collection") == F.lit(collection))
+    """The rows that ``collection`` holds now under ``store_root``."""
+    return current_chunks(CollectionStore(spark, store_root), collection)
 
 
 def _run_folder(root: str) -> str:
@@ -109,33 +105,68 @@ def _run_folder(root: str) -> str:
     return f"{root}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _entry_count(store: CollectionStore, collection: str) -> int:
-    rows = store.chunks.read().filter(F.col("collection") == F.lit(collection))
-    return rows.select(F.count_distinct("chunk_id").alias("n")).first()["n"]
+def _record_settings(spark: SparkSession, store: CollectionStore, collection: str, embedder, metric: str,
+                     size: int | None, overlap: int | None) -> None:
+    """Write the settings of a collection that the store doesn't list yet."""
+    if store.settings.read().filter(F.col("collection") == F.lit(collection)).isEmpty():
+        store.settings.append(spark.createDataFrame(
+            [(collection, embedder.name, embedder.dim, metric, size, overlap)],
+            "collection string, embedder string, dimension int, metric string, chunk_size int, chunk_overlap int",
+        ).withColumn("created_at", F.localtimestamp()))
+
+
+def newer_commits(history: Store, commits: DataFrame) -> DataFrame:
+    """The commits of which ``commits`` hold a newer version than ``history``, one row per hash."""
+    incoming = latest_per_hash(commits)
+    known = latest_per_hash(history.read().join(incoming.select("commit_hash"), "commit_hash", "left_semi").select(*commits.columns))
+    return latest_per_hash(incoming.unionByName(known)).subtract(known)
 
 
 def index_message_commits(spark: SparkSession, commits: DataFrame, collection: str = "commits_main",
                           embedder=DEFAULT_EMBEDDER, store_root: str | None = None) -> DataFrame:
-    """Index message-style commits: one document per hash, token chunks (512 / 20), embedded and stored.
+    """Bring an index of message-style commits up to date with ``commits``: one document per hash, token chunks (512 / 20).
 
-    Rows without a hash are written to a quarantine table. Entry counts before
-    and after are written to the store's ``index_log`` table.
+    A commit with a newer export replaces its chunks, and only changed texts are
+    embedded, so the same rows again change nothing and send nothing. Rows without a
+    hash go to a quarantine table; entry counts before and after go to the store's
+    ``index_log``. Returns all chunks of the collection.
     """
     root = store_root or run_dir(spark, "index_commits")
-    materialize(commits.filter(~has_hash()).withColumn("problem", commit_problem()), f"{_run_folder(root)}/quarantine")
-    docs = latest_per_hash(commits.select(*MESSAGE_COLUMNS))
-    docs = docs.select(F.col("commit_hash").alias("doc_id"), message_text().alias("text"),
-                       message_metadata().alias("metadata"))
-    chunks = materialize(chunk_and_embed(docs, token_chunker(512, 20), embedder), f"{_run_folder(root)}/embedded")
-    store = CollectionStore(spark, root)
-    before = _entry_count(store, collection)
-    write_collection(spark, store, chunks, collection, embedder, "cosine", 512, 20)
-    after = _entry_count(store, collection)
-    spark.createDataFrame([(collection, before, after)], "collection string, entries_before long, entries_after long") \
+    run, store = _run_folder(root), CollectionStore(spark, root)
+    materialize(commits.filter(~has_hash()).withColumn("problem", commit_problem()), f"{run}/quarantine")
+    commits = commits.select(*MESSAGE_COLUMNS)
+    history = Store(spark, f"{root}/commits/{collection}", commits.schema)
+    newer = materialize(newer_commits(history, commits), f"{run}/newer")
+    before = current_chunks(store, collection).count()
+    if not newer.isEmpty():
+        docs = newer.select(F.col("commit_hash").alias("doc_id"), message_text().alias("text"), message_metadata().alias("metadata"))
+        failed = merge_documents(store, collection, docs, token_chunker(512, 20), embedder)
+        history.append(newer.join(failed.withColumnRenamed("doc_id", "commit_hash"), "commit_hash", "left_anti"))
+    _record_settings(spark, store, collection, embedder, "cosine", 512, 20)
+    chunks = current_chunks(store, collection)
+    spark.createDataFrame([(collection, before, chunks.count())], "collection string, entries_before long, entries_after long") \
         .write.mode("append").parquet(f"{root}/index_log")
     return chunks.select(*CHUNK_COLUMNS)
 
 
+def update_commit_index(spark: SparkSession, data_dir: str, since: str = "2024-01-01 00:00:00", embedder=DEFAULT_EMBEDDER,
+                        store_root: str | None = None) -> DataFrame:
+    """What the exports from ``since`` on change in an index of the earlier ones, chunk by chunk.
+
+    ``change`` is new, replaced (another text), kept (the same text) or removed.
+    """
+    commits = read_table(spark, data_dir, "commit_log_c")
+    root = store_root or run_dir(spark, "update_commit_index")
+    late = F.col("exported_at") >= F.lit(since).cast("timestamp_ntz")
+    before = index_message_commits(spark, commits.filter(~late), embedder=embedder, store_root=root)
+    after = index_message_commits(spark, commits.filter(late), embedder=embedder, store_root=root)
+    before = before.select("chunk_id", F.struct("doc_id", "chunk_no", "text").alias("old"))
+    change = (F.when(F.col("old").isNull(), "new").when(F.col("doc_id").isNull(), "removed")
+              .when(F.col("old.text") == F.col("text"), "kept").otherwise("replaced"))
+    return after.join(before, "chunk_id", "full").select(
+        "chunk_id", *(F.coalesce(c, f"old.{c}").alias(c) for c in ("doc_id", "chunk_no")), "text", "embedding", "metadata", change.alias("change"))
+
+
 def index_commit_log_c(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBEDDER,
                        store_root: str | None = None) -> DataFrame:
     """Message-style commit log to the chunked, embedded commit collection."""
@@ -249,4 +280,4 @@ def index_export_files(spark: SparkSession, data_dir: str, collection: str = "co
 
 
 __all__ = ["CHUNK_SCHEMA", "index_commit_log_a", "index_commit_log_b", "index_commit_log_c", "index_directory",
-           "index_export_files", "index_message_commits"]
+           "index_export_files", "index_message_commits", "update_commit_index"]
