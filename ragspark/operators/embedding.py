@@ -10,6 +10,7 @@ length marks its rows with an error instead of failing the job.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Sequence
 
@@ -26,6 +27,14 @@ EMBED_RESULT = "struct<embedding:array<float>,error:string>"
 DEFAULT_EMBEDDER = HashEmbedder(64)
 
 
+def embedder_named(name: str) -> HashEmbedder:
+    """The embedder that a collection's settings name; only the offline ones are known by name."""
+    known = re.fullmatch(r"hash-md5-(\d+)", name)
+    if not known:
+        raise ValueError(f"pass the embedder {name!r} of the collection")
+    return HashEmbedder(int(known[1]))
+
+
 def _call_with_retries(fn: Callable, payload, retries: int, backoff: float):
     attempt = 0
     while True:

@@ -19,7 +19,7 @@ from ragspark.functions.vectors import embedding_failure
 from ragspark.operators.collection import metadata_key
 from ragspark.operators.embedding import embed
 from ragspark.operators.storage import materialize
-from ragspark.sources.store import CollectionStore, set_aside_failed
+from ragspark.sources.store import CollectionStore, set_aside
 
 
 def current_chunks(store: CollectionStore, collection: str) -> DataFrame:
@@ -29,13 +29,23 @@ def current_chunks(store: CollectionStore, collection: str) -> DataFrame:
     return rows.filter("doc_id is not null").join(marks, ["chunk_id", "batch_id"], "left_anti").select(*rows.columns)
 
 
+def with_embedder(embedder, batch_size: int = 16) -> Callable[[DataFrame], DataFrame]:
+    """Adds embedding and error to rows of (chunk_id, text) by calling ``embedder``."""
+    def run(rows: DataFrame) -> DataFrame:
+        found = embed(rows, "text", embedder=embedder, batch_size=batch_size, key="chunk_id", keep_errors=True)
+        problem = F.coalesce("embed_error", embedding_failure(F.col("embedding"), embedder.dim))
+        return found.withColumn("error", problem).drop("embed_error")
+    return run
+
+
 def merge_documents(store: CollectionStore, collection: str, docs: DataFrame, chunker: Callable[[DataFrame], DataFrame],
-                    embedder, batch_size: int = 16) -> DataFrame:
+                    vectors: Callable[[DataFrame], DataFrame], unit: str = "doc_id") -> DataFrame:
     """Make the stored chunks of ``docs`` (doc_id, text, metadata) those that ``chunker`` cuts from them now.
 
-    Other documents stay as they are. Only texts that the chunk of that id didn't have
-    are embedded. A document of which a chunk can't be embedded keeps its stored chunks;
-    the chunk is set aside with the reason. Returns the ids of those documents.
+    Other documents stay as they are; one whose text is null loses its chunks. Only texts
+    that the chunk of that id didn't have go to ``vectors``, which adds embedding and
+    error. Chunks with an error are set aside. Their document stays as it was, or with
+    ``unit`` chunk_id only they do. Returns them: chunk_id, doc_id, error.
     """
     chunks = chunker(docs).withColumn("chunk_id", F.concat_ws("#", "doc_id", F.col("chunk_no").cast("string")))
     new = chunks.select("chunk_id", F.struct("doc_id", "chunk_no", "text", "metadata").alias("new"))
@@ -48,14 +58,15 @@ def merge_documents(store: CollectionStore, collection: str, docs: DataFrame, ch
 
     row = ["chunk_id", F.lit(collection).alias("collection"), "new.doc_id", F.col("new.chunk_no").cast("int").alias("chunk_no"), "new.text"]
     sent = changed.filter("new is not null and not same_text").select(*row, "new.metadata")
-    sent = materialize(embed(sent, "text", embedder=embedder, batch_size=batch_size, key="chunk_id"), f"{work}/embedded")
-    set_aside_failed(store, sent, embedder.dim)
-    failed = materialize(sent.filter(embedding_failure(F.col("embedding"), embedder.dim).isNotNull()).select("doc_id").distinct(), f"{work}/failed")
+    sent = materialize(vectors(sent), f"{work}/embedded")
+    failed = sent.filter("error is not null").select("chunk_id", "doc_id", "error")
+    set_aside(store, sent.filter("error is not null").withColumnRenamed("error", "problem"))
+    kept_back = failed.select(unit).distinct()
 
     batch = F.lit(store.chunks.version() + 1).cast("long").alias("batch_id")
     reused = changed.filter("new is not null and same_text").select(*row, "new.metadata", "held.embedding")
-    added = sent.unionByName(reused).join(failed, "doc_id", "left_anti").withColumn("batch_id", batch)
-    marks = changed.filter("held is not null").select("chunk_id", "held.doc_id", "held.batch_id").join(failed, "doc_id", "left_anti")
+    added = sent.drop("error").unionByName(reused).join(kept_back, unit, "left_anti").withColumn("batch_id", batch)
+    marks = changed.filter("held is not null").select("chunk_id", "held.doc_id", "held.batch_id").join(kept_back, unit, "left_anti")
     marks = marks.select("chunk_id", F.lit(collection).alias("collection"), "batch_id")
     table = added.unionByName(marks, allowMissingColumns=True).withColumn("added_at", F.localtimestamp())
     if not changed.isEmpty():

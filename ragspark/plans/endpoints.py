@@ -79,7 +79,7 @@ def final_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class LocalEmbeddingService:
-    """Offline embedding endpoint: answers ``{"inputs": [...]}`` with ``{"predictions": [...]}``."""
+    """Offline embedding endpoint: answers requests of both shapes with ``{"predictions": [...]}``."""
 
     def __init__(self, embedder=None):
         self.embedder = embedder or HashEmbedder(64)
@@ -88,7 +88,8 @@ class LocalEmbeddingService:
         out = []
         for raw in bodies:
             try:
-                texts = json.loads(raw)["inputs"]
+                request = json.loads(raw)
+                texts = request["inputs"] if "inputs" in request else [record["text"] for record in request["dataframe_records"]]
             except (ValueError, KeyError, TypeError):
                 out.append((400, json.dumps({"error": "malformed request"})))
                 continue
@@ -118,8 +119,8 @@ class HttpEmbeddingService:
 
 
 def embed_through_endpoint(items: DataFrame, id_col: str, text_col: str, service, batch_size: int = 16,
-                           retries: int = 2, backoff: float = 0.5, out_dir: str | None = None) -> DataFrame:
-    """Embed distinct (id, text) items through ``service`` in requests of ``batch_size``.
+                           retries: int = 2, backoff: float = 0.5, out_dir: str | None = None, shape: str = "inputs") -> DataFrame:
+    """Embed distinct (id, text) items through ``service`` in requests of ``batch_size``, of shape inputs or records.
 
     Returns ``id_col``, ``text_col``, ``embedding`` and ``error``. The responses are written
     once before parsing, so a recomputed stage never calls the endpoint again.
@@ -128,7 +129,7 @@ def embed_through_endpoint(items: DataFrame, id_col: str, text_col: str, service
     share_package(spark)
     batches = embedding_batches(items, id_col, text_col, batch_size)
     target = max(1, spark.sparkContext.defaultParallelism * 2)
-    sent = batches.repartition(target).withColumn("_body", inputs_body(F.col("texts")))
+    sent = batches.repartition(target).withColumn("_body", {"inputs": inputs_body, "records": records_body}[shape](F.col("texts")))
     replies = sent.select("request_no", "ids", F.col("texts").alias("inputs"),
                           service_udf(service, 1, retries, backoff)(F.col("_body")).alias("_r"))
     replies = materialize(replies.select("request_no", "ids", "inputs", F.col("_r.status").alias("status"),

@@ -30,7 +30,7 @@ from ragspark.operators.commits import (
     message_text,
 )
 from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
-from ragspark.operators.merging import current_chunks, merge_documents
+from ragspark.operators.merging import current_chunks, merge_documents, with_embedder
 from ragspark.operators.storage import first_version, materialize, write_version
 from ragspark.plans.commits import MESSAGE_COLUMNS
 from ragspark.session import run_dir
@@ -140,8 +140,8 @@ def index_message_commits(spark: SparkSession, commits: DataFrame, collection: s
     before = current_chunks(store, collection).count()
     if not newer.isEmpty():
         docs = newer.select(F.col("commit_hash").alias("doc_id"), message_text().alias("text"), message_metadata().alias("metadata"))
-        failed = merge_documents(store, collection, docs, token_chunker(512, 20), embedder)
-        history.append(newer.join(failed.withColumnRenamed("doc_id", "commit_hash"), "commit_hash", "left_anti"))
+        failed = merge_documents(store, collection, docs, token_chunker(512, 20), with_embedder(embedder))
+        history.append(newer.join(failed.select(F.col("doc_id").alias("commit_hash")), "commit_hash", "left_anti"))
     _record_settings(spark, store, collection, embedder, "cosine", 512, 20)
     chunks = current_chunks(store, collection)
     spark.createDataFrame([(collection, before, chunks.count())], "collection string, entries_before long, entries_after long") \
@@ -175,22 +175,16 @@ def index_commit_log_c(spark: SparkSession, data_dir: str, embedder=DEFAULT_EMBE
 
 
 def _numbered_docs(docs: DataFrame, id_col: str) -> DataFrame:
-    """``doc_no`` from 0 per id in order of exported_at then text."""
-    w = Window.partitionBy(id_col).orderBy("exported_at", "text")
+    """``doc_no`` from 0 per id in order of exported_at, text, then source_file."""
+    w = Window.partitionBy(id_col).orderBy("exported_at", "text", "source_file")
     return docs.withColumn("doc_no", (F.row_number().over(w) - 1).cast("int"))
 
 
 def commit_field_documents(commits: DataFrame) -> DataFrame:
-    """Fields-shape commits as documents: one per distinct text of a hash, numbered per hash."""
-    rendered = commits.select("commit_hash", "exported_at", "source_file", fields_text().alias("text"),
-                              fields_metadata().alias("metadata"))
-    # One document per distinct text; its earliest export stands for it.
-    order = F.struct("exported_at", "source_file")
-    first = rendered.groupBy("commit_hash", "text").agg(
-        F.min(order).alias("_f"), F.min_by("metadata", order).alias("metadata"))
-    docs = first.select(F.col("commit_hash").alias("doc_id"), "text", F.col("_f.exported_at").alias("exported_at"),
-                        "metadata")
-    return _numbered_docs(docs, "doc_id")
+    """Fields-shape commits as documents: one per distinct row, numbered per hash."""
+    rendered = commits.distinct().select(F.col("commit_hash").alias("doc_id"), "exported_at", "source_file", fields_text().alias("text"),
+                                         fields_metadata().alias("metadata"))
+    return _numbered_docs(rendered, "doc_id")
 
 
 def index_commit_log_a(spark: SparkSession, data_dir: str, collection: str = "commit_fields",
@@ -206,14 +200,15 @@ def index_commit_log_a(spark: SparkSession, data_dir: str, collection: str = "co
     docs = write_version(docs.select("doc_id", "doc_no", "text", "metadata"), docs_path)
     if docs.isEmpty():
         return docs
-    chunks = chunk_and_embed(docs, chunker or token_chunker(512, 20), embedder, id_cols=["doc_no"])
+    chunks = materialize(chunk_and_embed(docs, chunker or token_chunker(512, 20), embedder, id_cols=["doc_no"]),
+                         f"{_run_folder(store.root)}/embedded")
     write_collection(spark, store, chunks, collection, embedder, "cosine", 512, 20)
     return docs
 
 
 def commit_block_documents(commits: DataFrame) -> DataFrame:
     """Diff-shape commits as documents: one per distinct row, numbered per commit."""
-    rendered = commits.distinct().select(F.col("commit").alias("doc_id"), "exported_at", block_text().alias("text"),
+    rendered = commits.distinct().select(F.col("commit").alias("doc_id"), "exported_at", "source_file", block_text().alias("text"),
                                          block_metadata().alias("metadata"))
     return _numbered_docs(rendered, "doc_id")
 

@@ -140,14 +140,32 @@ class Store:
 
 
 class CollectionStore:
-    """Chunks and collection settings under one root folder."""
+    """Chunks and collection settings under one root folder.
+
+    Both live in a generation's folder, at first the root itself. ``replace`` writes
+    them anew and then switches to them with one file, so that readers never see chunks
+    of one generation with settings of another.
+    """
 
     def __init__(self, spark: SparkSession, root: str, chunk_tables: list[str] | None = None,
                  settings_tables: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.chunks = Store(spark, f"{self.root}/chunks", CHUNK_SCHEMA, chunk_tables)
-        self.settings = Store(spark, f"{self.root}/settings", SETTINGS_SCHEMA, settings_tables)
+        self.files = _Files(spark)
+        self.generations = self.files.list_names(f"{self.root}/_generations")
+        folder = self.root
+        if self.generations:
+            folder, chunk_tables, settings_tables = self.files.read(f"{self.root}/_generations/{self.generations[-1]}"), None, None
+        self.chunks = Store(spark, f"{folder}/chunks", CHUNK_SCHEMA, chunk_tables)
+        self.settings = Store(spark, f"{folder}/settings", SETTINGS_SCHEMA, settings_tables)
+
+    def replace(self, chunks: DataFrame, settings: DataFrame) -> "CollectionStore":
+        """The store with new chunks and settings; of two replacements at a time, one fails."""
+        folder = f"{self.root}/generation-{uuid.uuid4().hex[:12]}"
+        Store(self.spark, f"{folder}/chunks", CHUNK_SCHEMA).append(chunks)
+        Store(self.spark, f"{folder}/settings", SETTINGS_SCHEMA).append(settings)
+        self.files.create(f"{self.root}/_generations/{len(self.generations) + 1:08d}", folder)
+        return CollectionStore(self.spark, self.root)
 
     @classmethod
     def seeded(cls, spark: SparkSession, root: str, data_dir: str) -> "CollectionStore":
@@ -157,8 +175,11 @@ class CollectionStore:
         return cls(spark, root, [table_path(data_dir, "chunk_store")], [table_path(data_dir, "collections")])
 
 
+def set_aside(store: CollectionStore, rows: DataFrame) -> None:
+    """Write rows that can't be stored (collection, chunk_id, text, problem) to a new table under ``failed``."""
+    rows.select("collection", "chunk_id", "text", "problem").write.parquet(f"{store.root}/failed/run={uuid.uuid4().hex[:12]}")
+
+
 def set_aside_failed(store: CollectionStore, rows: DataFrame, dimension: int) -> None:
-    """Write rows whose embedding failed to a new table under ``failed`` with the reason; a later run embeds them again."""
-    problem = embedding_failure(F.col("embedding"), dimension)
-    rows.select("collection", "chunk_id", "text", problem.alias("problem")).filter("problem is not null").write.parquet(
-        f"{store.root}/failed/run={uuid.uuid4().hex[:12]}")
+    """Set aside the rows whose embedding failed, with the reason; a later run embeds them again."""
+    set_aside(store, rows.withColumn("problem", embedding_failure(F.col("embedding"), dimension)).filter("problem is not null"))
