@@ -85,6 +85,8 @@ def _explode_chunks(df: DataFrame, text_col: str, keep: list[str] | None, spans)
                     nos.append(no)
                     counts.append(n)
                     texts.append(text[start:end])
+            if not nos:
+                continue
             out = pd.DataFrame({**rows, "chunk_no": pd.Series(nos, dtype="int32"),
                                 "n_tokens": pd.Series(counts, dtype="int32"), "text": pd.Series(texts, dtype=object)})
             yield out[[f.name for f in out_schema.fields]]

@@ -84,7 +84,7 @@ def _store_rows(chunks: DataFrame, collection: str, batch_id: int = 0) -> DataFr
 def write_collection(spark: SparkSession, store: CollectionStore, chunks: DataFrame, collection: str, embedder,
                      metric: str, size: int | None, overlap: int | None) -> DataFrame:
     """Append embedded chunks to ``collection`` in ``store``, recording its settings once; returns the stored rows."""
-    _record_settings(spark, store, collection, embedder, metric, size, overlap)
+    record_settings(spark, store, collection, embedder, metric, size, overlap)
     stored = store.chunks.read().filter(F.col("collection") == F.lit(collection))
     settings = store.settings.read().filter(F.col("collection") == F.lit(collection))
     # Only valid vectors are stored, one row per id, and an id already stored is never written
@@ -105,7 +105,7 @@ def _run_folder(root: str) -> str:
     return f"{root}/run-{uuid.uuid4().hex[:12]}"
 
 
-def _record_settings(spark: SparkSession, store: CollectionStore, collection: str, embedder, metric: str,
+def record_settings(spark: SparkSession, store: CollectionStore, collection: str, embedder, metric: str,
                      size: int | None, overlap: int | None) -> None:
     """Write the settings of a collection that the store doesn't list yet."""
     if store.settings.read().filter(F.col("collection") == F.lit(collection)).isEmpty():
@@ -142,7 +142,7 @@ def index_message_commits(spark: SparkSession, commits: DataFrame, collection: s
         docs = newer.select(F.col("commit_hash").alias("doc_id"), message_text().alias("text"), message_metadata().alias("metadata"))
         failed = merge_documents(store, collection, docs, token_chunker(512, 20), with_embedder(embedder))
         history.append(newer.join(failed.select(F.col("doc_id").alias("commit_hash")), "commit_hash", "left_anti"))
-    _record_settings(spark, store, collection, embedder, "cosine", 512, 20)
+    record_settings(spark, store, collection, embedder, "cosine", 512, 20)
     chunks = current_chunks(store, collection)
     spark.createDataFrame([(collection, before, chunks.count())], "collection string, entries_before long, entries_after long") \
         .write.mode("append").parquet(f"{root}/index_log")
