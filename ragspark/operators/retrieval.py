@@ -9,9 +9,8 @@ and a ranking window with a group limit picks the final ``k``. No question x
 entry pair is ever shuffled, and entries are never collected or re-sorted.
 
 When the questions outgrow one broadcast they are split by a hash of their id
-into blocks, each a separate pass over the entries. Candidates shuffled are
-k per question per scoring task, so scoring runs in about two tasks per core
-rather than one per input split.
+into blocks, each a separate pass over the entries whose candidates are written
+before the next block is fetched, so the driver holds one block at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ragspark.functions.vectors import is_scorable_query, norm
-from ragspark.session import share_package
+from ragspark.operators.storage import materialize
+from ragspark.session import run_dir, share_package
 
 LARGER_IS_NEARER = {"cosine": True, "ip": True, "l2": False}
 SCORE_CELLS = 1 << 23          # scores held in memory at once per task
@@ -190,28 +190,23 @@ def _search(queries: DataFrame, entries: DataFrame, k: int, query_key: str, grou
     out_schema = T.StructType(out_fields)
     keep_entry = ([group_col] if group_col else []) + [c for c in entry_cols if c != group_col] + ["embedding"]
     stream = entries.select(*dict.fromkeys(keep_entry))
-    # Each scoring task emits k candidates per question, so the candidate shuffle grows with the
-    # task count; a scan split far finer than the cluster's cores is merged (without a shuffle)
-    # into about two tasks per core.
-    tasks = spark.sparkContext.defaultParallelism * 2
-    if stream.rdd.getNumPartitions() > tasks:
-        stream = stream.coalesce(tasks)
-
     stats = q.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("d")).first()
     n, d = stats["n"], stats["d"] or 0
     if n == 0:
         return spark.createDataFrame([], out_schema)
     blocks = max(1, math.ceil(n * (d * 8 + 64) / max_broadcast_bytes))
-    parts = []
+    work = run_dir(spark, "search") if blocks > 1 else None
     for b in range(blocks):
         block = q if blocks == 1 else q.filter(F.pmod(F.xxhash64(query_key), F.lit(blocks)) == b)
         bc = spark.sparkContext.broadcast(_payload(block, query_key, group_col))
         scorer = _partition_scorer(bc, group_col, entry_cols, order_cols, k, decimals, all_pairs,
                                    to_arrow_schema(out_schema))
-        parts.append(stream.mapInArrow(scorer, out_schema))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+        result = stream.mapInArrow(scorer, out_schema)
+        if work:  # the next block's questions are fetched only when this one is done with
+            materialize(result, f"{work}/block={b}")
+            bc.unpersist()
+    if work:
+        result = spark.read.schema(out_schema).parquet(*(f"{work}/block={b}" for b in range(blocks)))
     return result.withColumnRenamed("_qid", query_key)
 
 

@@ -109,3 +109,12 @@ def test_chunks_to_embed_twice_returns_nothing(spark, odd, tmp_path):
     first = colls.chunks_to_embed(spark, odd, store_root=str(tmp_path / "s")).count()
     second = colls.chunks_to_embed(spark, odd, store_root=str(tmp_path / "s")).count()
     assert first > 0 and second == 0
+
+
+def test_questions_in_several_blocks_get_the_same_hits(spark, sf001):
+    from ragspark.operators.retrieval import nearest
+    from ragspark.plans.retrieval import entries, query_vectors
+
+    found = [sorted(map(tuple, nearest(query_vectors(spark, sf001), entries(spark, sf001, ["collection", "chunk_id", "embedding"]),
+                                       entry_cols=["collection"], max_broadcast_bytes=size).collect())) for size in (1 << 28, 4000)]
+    assert found[0] == found[1] != []
