@@ -1,17 +1,23 @@
-"""Jobs that measure answers and settings offline: generators by their quotes, chunk settings by what search finds."""
+"""Jobs that measure answers and settings offline, and renew answers whose sources changed."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragspark.functions.text import SPACE_PATTERN, has_token
 from ragspark.operators.chunking import chunk_tokens
-from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
+from ragspark.operators.collection import latest_state, valid_rows
+from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed, embedder_named
+from ragspark.operators.generation import DEFAULT_SERVICE
 from ragspark.operators.passages import passage_sources
 from ragspark.operators.retrieval import nearest
 from ragspark.operators.storage import materialize
 from ragspark.plans.retrieval import entries
+from ragspark.plans.sources import to_questions
+from ragspark.plans.stored import answer_from
 from ragspark.session import run_dir
 from ragspark.sources.tables import read_table
 
@@ -68,3 +74,42 @@ def compare_chunk_settings(spark: SparkSession, data_dir: str, k: int = 3, embed
         row = row.select(F.lit(name).alias("setting"), F.lit(chunks.count()).cast("long").alias("chunks"), "questions", "found", "mrr")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def stale_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved answers whose latest hits were removed or changed since: their key, and how many hits of each kind."""
+    key = ["query_id", "job", "generator", "collection"]
+    saved = read_table(spark, data_dir, "saved_answers").select(*key, "answered_at", "hits")
+    latest = saved.groupBy(*key).agg(F.max("answered_at").alias("answered_at"))
+    hits = saved.join(latest, [*key, "answered_at"]).select(*key, "answered_at", F.explode("hits").alias("chunk_id")).filter("chunk_id is not null").distinct()
+    hits = materialize(hits, f"{run_dir(spark, 'stale_answers')}/hits")
+    rows = read_table(spark, data_dir, "chunk_store").join(hits.select("collection", "chunk_id").distinct(), ["collection", "chunk_id"], "left_semi")
+    conf = read_table(spark, data_dir, "collections")
+    now = hits.join(latest_state(rows, conf).select("collection", "chunk_id", "text"), ["collection", "chunk_id"], "left")
+    # A text counts as known if it was stored by the time of the answer; its first time is enough to tell.
+    known = valid_rows(rows, conf).groupBy("collection", "chunk_id", "text").agg(F.min("added_at").alias("since"))
+    now = now.join(known, ["collection", "chunk_id", "text"], "left")
+    removed = F.col("text").isNull()
+    changed = ~removed & ~F.coalesce(F.col("since") <= F.col("answered_at"), F.lit(False))
+    return now.groupBy(*key).agg(F.count_if(removed).alias("removed"), F.count_if(changed).alias("changed")).filter("removed + changed > 0")
+
+
+def refresh_answers(spark: SparkSession, data_dir: str, k: int = 3, service=DEFAULT_SERVICE) -> DataFrame:
+    """Saved answers that rest on removed or changed chunks, with a new answer from the current entries of their collection."""
+    work = run_dir(spark, "refresh_answers")
+    stale = materialize(stale_answers(spark, data_dir), f"{work}/stale")
+    asked = stale.select("query_id", "collection").distinct().join(to_questions(spark, data_dir).select("query_id", "question"), "query_id")
+    conf = read_table(spark, data_dir, "collections")
+    current = latest_state(read_table(spark, data_dir, "chunk_store"), conf).select("collection", "chunk_id", "text", "embedding")
+    answers = None
+    for listed in conf.join(asked.select("collection").distinct(), "collection", "left_semi").collect():
+        mine = F.col("collection") == F.lit(listed.collection)
+        found = answer_from(materialize(current.filter(mine), f"{work}/{quote(listed.collection, safe='')}/entries"), asked.filter(mine).drop("collection"),
+                            listed.metric, embedder_named(listed.embedder), k, service, f"{work}/{quote(listed.collection, safe='')}")
+        found = found.select("query_id", F.lit(listed.collection).alias("collection"), "response", "error", F.lit(True).alias("asked"))
+        answers = found if answers is None else answers.unionByName(found)
+    if answers is None:
+        answers = spark.createDataFrame([], "query_id string, collection string, response string, error string, asked boolean")
+    error = F.when(F.col("asked").isNull(), "unknown question").otherwise(F.col("error"))
+    return stale.join(answers, ["query_id", "collection"], "left").select(
+        "query_id", "job", "generator", "collection", "removed", "changed", "response", error.alias("error"))

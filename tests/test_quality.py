@@ -9,8 +9,9 @@ from ragspark.functions.hashing import hash_embed
 from ragspark.functions.text import TOKEN_RE
 from ragspark.operators.chunking import window_spans
 from ragspark.operators.passages import passage_sources
-from ragspark.plans.collections import collection_entries
-from ragspark.plans.quality import answer_quality, compare_chunk_settings
+from ragspark.plans.collections import VALID_SQL, collection_entries, upsert_collection
+from ragspark.plans.quality import answer_quality, compare_chunk_settings, refresh_answers
+from ragspark.plans.sources import to_questions
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -63,3 +64,27 @@ def test_passages_in_blocks(spark):
         found = sorted(map(tuple, passage_sources(items, docs, block).collect()))
         assert found == [("x", 1), ("x", 2), ("x", 4), ("y", 1), ("z", 1), ("z", 2), ("z", 4)]
     assert passage_sources(items.limit(0), docs).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_refresh_answers(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    current = {(r.collection, r.chunk_id): r.text for r in upsert_collection(spark, data_dir).collect()}
+    stored = {}
+    for collection, chunk, text, at in duckdb.sql(f"SELECT s.collection, s.chunk_id, s.text, s.added_at FROM '{data_dir}/chunk_store.parquet' s "
+                                                  f"JOIN '{data_dir}/collections.parquet' c USING (collection) WHERE {VALID_SQL}").fetchall():
+        stored.setdefault((collection, chunk), []).append((text, at))
+    answers, expected = {}, {}
+    for *key, at, hits in duckdb.sql(f"SELECT query_id, job, generator, collection, answered_at, hits FROM '{data_dir}/saved_answers.parquet'").fetchall():
+        answers.setdefault(tuple(key), []).append((at, hits or []))
+    for key, rows in answers.items():
+        last = max(at for at, _ in rows)
+        hits = {(key[3], h) for at, some in rows if at == last for h in some if h is not None}
+        removed = hits - set(current)
+        changed = {h for h in hits - removed if not any(t == current[h] and at <= last for t, at in stored[h])}
+        if removed or changed:
+            expected[key] = len(removed), len(changed)
+    known = {r.query_id for r in to_questions(spark, data_dir).collect()}
+    rows = refresh_answers(spark, data_dir).collect()
+    assert {(r.query_id, r.job, r.generator, r.collection): (r.removed, r.changed) for r in rows} == expected and len(rows) == len(expected) > 0
+    assert all((r.response is not None) == (r.error is None) == (r.query_id in known) for r in rows)
