@@ -1,8 +1,8 @@
 """Positional numbering of a table without a global single-task window.
 
 ``row_number()`` over an unpartitioned window pulls every row into one task.
-Here the table is range-partitioned on the order columns instead; each range
-is numbered locally, and the small table of range sizes (one row per
+Here the table is range-partitioned on the order columns instead, its only
+shuffle; each range is numbered locally, and the small table of range sizes (one row per
 partition) gives every range its starting offset. Equal keys always fall in
 the same range, so the numbering is deterministic for any split of the input.
 The locally numbered ranges are checkpointed to the shared folder before the
@@ -24,10 +24,11 @@ def number_rows(df: DataFrame, order_cols: list[Column | str], out_col: str = "r
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    keyed = df.repartitionByRange(n, *cols).withColumn("_range", F.spark_partition_id())
     shared_dir(spark)
-    local = keyed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*cols)) - 1).checkpoint(eager=True)
+    # Spark's row ids hold the partition above bit 33 and the row's place in it below.
+    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).withColumn("_id", F.monotonically_increasing_id())
+    local = ordered.withColumn("_range", F.shiftright("_id", 33)).withColumn("_local", F.col("_id").bitwiseAND((1 << 33) - 1)).drop("_id")
+    local = local.checkpoint(eager=True)
     sizes = local.groupBy("_range").agg(F.count("*").alias("_size"))
     starts = sizes.withColumn(
         "_start",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 SHARD_BITS = 32
+SHARD_ITEMS = 200_000  # items numbered by one task, about
 
 
 def _to_json(value: Column) -> Column:
@@ -28,7 +29,7 @@ def embedding_batches(items: DataFrame, id_col: str, text_col: str, batch_size:
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     spark = items.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), items.count() // SHARD_ITEMS)
     shard = F.pmod(F.xxhash64(F.col("_id")), F.lit(shards))
     keyed = items.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).withColumn("_shard", shard)
     keyed = keyed.repartition(shards, "_shard")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ragspark.functions.vectors import embedding_failure
 from ragspark.operators import collection as coll
 from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
+from ragspark.operators.merging import current_chunks
 from ragspark.operators.storage import materialize
 from ragspark.plans.texts import chunk_tokens
 from ragspark.session import run_dir
@@ -84,15 +85,19 @@ def _listed(conf: DataFrame, name: str) -> DataFrame:
     return conf.filter(F.col("collection") == F.lit(name))
 
 
-def load_collection(spark: SparkSession, data_dir: str, name: str = "commits_main") -> DataFrame:
-    """The entries of one listed collection with its metric and dimension; an unlisted name fails."""
-    conf = settings(spark, data_dir)
-    listed = _listed(conf, name).select("metric", "dimension")
+def load_collection(spark: SparkSession, data_dir: str, name: str = "commits_main", store_root: str | None = None) -> DataFrame:
+    """The entries of one listed collection with its metric and dimension; an unlisted name fails.
+
+    With ``store_root`` it is loaded from the store that the library keeps there.
+    """
+    store = CollectionStore(spark, store_root) if store_root else None
+    conf = store.settings.read() if store else settings(spark, data_dir)
+    listed = _listed(conf, name).select("collection", "metric", "dimension")
     if listed.isEmpty():
         raise ValueError(f"collection {name!r} is not listed")
-    entries = collection_entries(spark, data_dir).filter(F.col("collection") == F.lit(name))
-    settings_row = _listed(conf, name).select("collection", "metric", "dimension")
-    return entries.join(broadcast_if_small(settings_row), "collection").select(
+    rows = current_chunks(store, name) if store else stored_rows(spark, data_dir)
+    entries = coll.collection_state(rows, conf).filter(F.col("collection") == F.lit(name))
+    return entries.join(broadcast_if_small(listed), "collection").select(
         "chunk_id", "doc_id", "chunk_no", "text", "embedding", "metadata", "metric", "dimension")
 
 

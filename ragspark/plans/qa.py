@@ -24,6 +24,7 @@ from ragspark.plans.retrieval import CONTEXT_WINDOW, OUTPUT_TOKENS, TEMPLATE_TOK
 from ragspark.plans.sources import to_questions
 from ragspark.functions.text import n_tokens
 from ragspark.session import run_dir
+from ragspark.sources.store import Store
 from ragspark.sources.tables import read_table
 
 
@@ -40,9 +41,17 @@ def embedded_document_chunks(spark: SparkSession, data_dir: str, work: str, size
     return materialize(chunks, f"{work}/chunks")
 
 
-def embedded_documents(spark: SparkSession, data_dir: str, work: str, embedder=DEFAULT_EMBEDDER) -> DataFrame:
-    """Every document embedded whole (no chunking), written to ``work``."""
+def embedded_documents(spark: SparkSession, data_dir: str, work: str, embedder=DEFAULT_EMBEDDER, kept: str | None = None) -> DataFrame:
+    """Every document embedded whole (no chunking), written to ``work``.
+
+    With the folder ``kept``, vectors are kept there and only documents of another text are embedded.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    if kept:
+        docs = docs.filter("text is not null")
+        store = Store(spark, kept, docs.withColumn("embedding", F.lit(None).cast("array<float>")).schema)
+        store.append(embed(docs.join(store.read(), ["doc_id", "text"], "left_anti"), "text", embedder=embedder, key="doc_id"))
+        return store.read().join(docs, ["doc_id", "text"], "left_semi")
     return materialize(embed(docs, "text", embedder=embedder, key="doc_id"), f"{work}/documents")
 
 
@@ -86,10 +95,10 @@ def answer_benchmark(spark: SparkSession, data_dir: str, k: int = 3, embedder=DE
 
 
 def whole_document_hits(spark: SparkSession, data_dir: str, questions: DataFrame, key: str, work: str, k: int = 3,
-                        embedder=DEFAULT_EMBEDDER) -> DataFrame:
+                        embedder=DEFAULT_EMBEDDER, kept: str | None = None) -> DataFrame:
     """``key``, ``hit_doc_ids`` and ``prompt`` for questions (``key``, ``question``, ``embedding``)
     answered from the ``k`` nearest whole documents, ties broken by smaller doc_id."""
-    return document_prompts(embedded_documents(spark, data_dir, work, embedder), questions, key, k, embedder)
+    return document_prompts(embedded_documents(spark, data_dir, work, embedder, kept), questions, key, k, embedder)
 
 
 def document_prompts(docs: DataFrame, questions: DataFrame, key: str, k: int = 3, embedder=DEFAULT_EMBEDDER) -> DataFrame:
@@ -106,17 +115,18 @@ def document_prompts(docs: DataFrame, questions: DataFrame, key: str, k: int = 3
 
 
 def ask_texts(spark: SparkSession, data_dir: str, k: int = 3, embedder=DEFAULT_EMBEDDER, service=DEFAULT_SERVICE,
-              work: str | None = None) -> DataFrame:
+              work: str | None = None, kept: str | None = None) -> DataFrame:
     """Answer each benchmark question from the ``k`` nearest whole documents.
 
     Documents are embedded whole; the question is embedded with the same
     embedder; hits are joined into a context, wrapped in the answer template
-    and sent as prompt-shape requests (1000 tokens, temperature 0.7).
+    and sent as prompt-shape requests (1000 tokens, temperature 0.7). Later calls with
+    the same folder ``kept`` embed only new and changed documents.
     """
     work = work or run_dir(spark, "ask_texts")
     questions = materialize(benchmark_questions(spark, data_dir, embedder), f"{work}/questions")
     prompts = whole_document_hits(spark, data_dir, questions.withColumnRenamed("item_id", "query_id"), "query_id",
-                                  work, k, embedder)
+                                  work, k, embedder, kept)
     answered = generate(prompts, "prompt", service, shape="prompt", max_tokens=1000, temperature=0.7)
     return materialize(answered.select("query_id", "hit_doc_ids", "prompt", "response", "error"), f"{work}/answers")
 
@@ -149,14 +159,15 @@ def search_chunks(questions: DataFrame, chunks: DataFrame, k: int, embedder) ->
 
 
 def ask_commit_log_c(spark: SparkSession, data_dir: str, k: int = 3, embedder=DEFAULT_EMBEDDER,
-                     service=DEFAULT_SERVICE) -> DataFrame:
+                     service=DEFAULT_SERVICE, store_root: str | None = None) -> DataFrame:
     """Questions answered from the three nearest message-style commit chunks, with a source report.
 
+    With ``store_root`` the index is kept there, and later calls embed only what changed.
     Answers are chat-shape requests with 256 output tokens. The collection's
     entry counts before and after indexing are written to its ``index_log``.
     """
     work = run_dir(spark, "ask_commit_log_c")
-    chunks = indexing.index_commit_log_c(spark, data_dir, embedder, store_root=f"{work}/store")
+    chunks = indexing.index_commit_log_c(spark, data_dir, embedder, store_root=store_root or f"{work}/store")
     questions = embedded_questions(spark, data_dir, work, embedder)
     hits = materialize(search_chunks(questions, chunks, k, embedder), f"{work}/hits")
     sources = ranked_sources(hits, "query_id", {

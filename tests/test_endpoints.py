@@ -131,7 +131,11 @@ def test_parse_embeddings(spark, request, folder):
     assert ok, why
     split = endpoints.split_failed_embeddings(spark, data_dir).collect()
     assert len(split) == len(rows)
-    assert all(r.accepted == (r.reason is None) for r in split)
+    vectors = {(r.request_id, r.position): r for r in rows}
+    for r in split:
+        found = vectors[r.request_id, r.position]
+        reason = found.error or (not (found.input or "").strip() and "empty input") or (len(found.embedding) != 32 and "wrong dimension") or None
+        assert (r.accepted, r.reason) == (reason is None, reason)
 
 
 @pytest.mark.parametrize("size,job", [(16, endpoints.embedding_requests), (10, endpoints.embedding_requests_records)])

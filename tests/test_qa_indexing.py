@@ -121,3 +121,47 @@ def test_every_runnable_question_gets_one_answer(spark, sf0001, job):
     got = job(spark, sf0001, generator=generator).collect()
     assert sorted(r.query_id for r in got) == sorted(questions)
     assert all(r.error is None and r.response == ("with context" if r.query_id in found else f"bare: {questions[r.query_id]}") for r in got)
+
+
+def test_ask_with_sources(spark, sf001):
+    hits = {}
+    for r in attach_sources(spark, sf001, 5).collect():
+        hits.setdefault(r.query_id, []).append((r.rank, r.chunk_id, r.doc_id, r.score, r.text, r.metadata))
+    vectors = duckdb.sql(f"SELECT query_id, collection FROM '{sf001}/query_vectors.parquet' WHERE embedding IS NOT NULL").fetchall()
+    questions = dict(duckdb.sql(f"SELECT query_id, question FROM '{sf001}/questions.parquet'").fetchall())
+    rows = qa.ask_with_sources(spark, sf001).collect()
+    assert sorted((r.query_id, r.collection) for r in rows) == sorted(vectors)
+    for r in rows:
+        assert r.question == questions[r.query_id] and r.response is not None
+        assert [tuple(s) for s in r.sources] == sorted(hits.get(r.query_id, []), key=lambda h: h[0])
+
+
+def test_ask_directory(spark, sf0001):
+    paths = {p for (p,) in duckdb.sql(f"SELECT path FROM '{sf0001}/text_files.parquet'").fetchall()}
+    rows = qa.ask_directory(spark, sf0001).collect()
+    assert sorted(r.query_id for r in rows) == sorted(r.query_id for r in to_questions(spark, sf0001).collect())
+    assert all(0 < len(r.hit_paths) <= 3 and set(r.hit_paths) <= paths and r.response for r in rows if hash_embed([r.query_id]).any() and r.hit_paths)
+
+
+def test_kept_vectors_are_not_made_again(spark, sf0001, tmp_path):
+    class Refusing:  # made here, so that it travels to the workers as a whole
+        name, dim = "hash-md5-64", 64
+
+        def __call__(self, texts):
+            assert len(texts) == 0
+            return []
+
+    answers = [sorted(map(tuple, qa.ask_texts(spark, sf0001, kept=str(tmp_path / "kept")).select("query_id", "hit_doc_ids", "prompt").collect())) for _ in range(2)]
+    plain = sorted(map(tuple, qa.ask_texts(spark, sf0001).select("query_id", "hit_doc_ids", "prompt").collect()))
+    assert answers == [plain, plain]
+    kept = qa.embedded_documents(spark, sf0001, "", Refusing(), str(tmp_path / "kept"))
+    assert kept.filter("embedding is null").isEmpty() and kept.count() > 0
+
+
+def test_a_written_collection_is_loaded(spark, sf0001, tmp_path):
+    from ragspark.plans.collections import load_collection
+
+    root = str(tmp_path / "s")
+    chunks = indexing.index_commit_log_c(spark, sf0001, store_root=root)
+    loaded = load_collection(spark, sf0001, "commits_main", store_root=root)
+    assert {r.chunk_id: r.text for r in loaded.collect()} == {r.chunk_id: r.text for r in chunks.collect() if any(r.embedding)}
