@@ -29,6 +29,12 @@ def current_chunks(store: CollectionStore, collection: str) -> DataFrame:
     return rows.filter("doc_id is not null").join(marks, ["chunk_id", "batch_id"], "left_anti").select(*rows.columns)
 
 
+def with_vanished(store: CollectionStore, collection: str, docs: DataFrame) -> DataFrame:
+    """``docs`` and, with a null text, every stored document that they lack, so that a merge removes its chunks."""
+    gone = current_chunks(store, collection).select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_anti")
+    return docs.unionByName(gone, allowMissingColumns=True)
+
+
 def with_embedder(embedder, batch_size: int = 16) -> Callable[[DataFrame], DataFrame]:
     """Adds embedding and error to rows of (chunk_id, text) by calling ``embedder``."""
     def run(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ragspark.functions.vectors import vector_problem
 from ragspark.operators.chunking import chunk_tokens
-from ragspark.operators.merging import current_chunks, merge_documents
+from ragspark.operators.merging import current_chunks, merge_documents, with_vanished
 from ragspark.operators.storage import materialize
 from ragspark.plans.endpoints import LocalEmbeddingService, embed_through_endpoint
 from ragspark.plans.indexing import record_settings
@@ -51,12 +51,11 @@ def index_folder(spark: SparkSession, folder: str, endpoint: EndpointSettings |
     docs = read_directory(spark, folder).select(F.col("file_path").alias("doc_id"), "text", F.create_map(
         F.lit("file_path"), F.col("file_path"), F.lit("file_name"), F.col("file_name"), F.lit("file_size"), F.col("file_size").cast("string")).alias("metadata"))
     docs = materialize(docs, f"{run_dir(spark, 'index_folder')}/documents")
-    gone = current_chunks(store, collection).select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_anti")
 
     def cut(rows: DataFrame) -> DataFrame:
         return chunk_tokens(rows, "text", 512, 20)
 
-    failed = merge_documents(store, collection, docs.unionByName(gone, allowMissingColumns=True), cut, endpoint.vectors(), unit="chunk_id")
+    failed = merge_documents(store, collection, with_vanished(store, collection, docs), cut, endpoint.vectors(), unit="chunk_id")
     record_settings(spark, store, collection, endpoint, "cosine", 512, 20)
     chunks = cut(docs).withColumn("chunk_id", F.concat_ws("#", "doc_id", F.col("chunk_no").cast("string")))
     stored = current_chunks(store, collection).select("chunk_id", "embedding")

@@ -30,7 +30,7 @@ from ragspark.operators.commits import (
     message_text,
 )
 from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
-from ragspark.operators.merging import current_chunks, merge_documents, with_embedder
+from ragspark.operators.merging import current_chunks, merge_documents, with_embedder, with_vanished
 from ragspark.operators.storage import first_version, materialize, write_version
 from ragspark.plans.commits import MESSAGE_COLUMNS
 from ragspark.session import run_dir
@@ -238,13 +238,17 @@ def directory_documents(files: DataFrame) -> DataFrame:
 
 def index_directory(spark: SparkSession, data_dir: str, collection: str = "kb_docs", chunker: Chunker | None = None,
                     embedder=DEFAULT_EMBEDDER, batch_size: int = 10, store_root: str | None = None) -> DataFrame:
-    """A folder of text files as documents, chunked, embedded ten texts per request and stored."""
+    """A folder of text files as documents, chunked, embedded ten texts per request and stored.
+
+    A later run over the same store embeds only changed chunks and removes those of files that are gone.
+    """
     root = store_root or run_dir(spark, "index_directory")
     files = read_table(spark, data_dir, "text_files").select("path", "content", "size_bytes")
     docs = materialize(directory_documents(files), f"{_run_folder(root)}/documents")
-    chunks = materialize(chunk_and_embed(docs.filter(F.col("n_tokens") > 0), chunker or sentence_chunker(512, 50),
-                                         embedder, batch_size), f"{_run_folder(root)}/embedded")
-    write_collection(spark, CollectionStore(spark, root), chunks, collection, embedder, "cosine", 512, 50)
+    store = CollectionStore(spark, root)
+    merge_documents(store, collection, with_vanished(store, collection, docs.select("doc_id", "text", "metadata")),
+                    chunker or sentence_chunker(512, 50), with_embedder(embedder, batch_size), unit="chunk_id")
+    record_settings(spark, store, collection, embedder, "cosine", 512, 50)
     return docs
 
 
