@@ -24,8 +24,7 @@ from ragspark.session import share_package
 SPACE = 1 << 20  # hashed words and beginnings
 BEGINNINGS = (4, 5, 6, 7)  # letters
 EXAMPLES = 6000  # confirmed toxic texts used at most; twice as many unlabelled ones
-FEATURES = 5000  # kept of those at most, by how well they tell toxic texts from others
-CERTAIN = 8  # standard errors
+CERTAIN = 4.5  # standard errors from which a feature counts
 MEMO = 300_000
 MARKS = " .,;:!?*#%&$\"'()[]<>-_"
 
@@ -65,8 +64,12 @@ class Model:
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.05,
-        shrink: float = 1e-4) -> Model:
-    """Minimise the non-negative positive-unlabelled logistic risk with Adam over texts given as sorted features."""
+        shrink: float = 0.4) -> Model:
+    """Minimise the non-negative positive-unlabelled logistic risk with Adam over texts given as sorted features.
+
+    ``shrink`` holds weights near zero as strongly as that many toxic texts would, so it
+    matters most where few are known. Steps get smaller, so that the weights settle.
+    """
     n, m = len(positive), len(unlabelled)
     in_p, in_u = np.zeros(SPACE), np.zeros(SPACE)
     for counts, sets in ((in_p, positive), (in_u, unlabelled)):
@@ -75,8 +78,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     # How many standard errors a feature's share of toxic texts lies from its share of all texts.
     pooled = (in_p + in_u + 1) / (n + m + 2)
     apart = np.abs(in_p / max(n, 1) - in_u / max(m, 1)) / np.sqrt(pooled * (1 - pooled) * (1 / max(n, 1) + 1 / max(m, 1)))
-    features = np.sort(np.argsort(-apart, kind="stable")[:FEATURES])
-    features = features[apart[features] >= CERTAIN]
+    features = np.flatnonzero(apart >= CERTAIN)
     place = np.full(SPACE, -1)
     place[features] = np.arange(len(features))
     texts = [at[at >= 0] for at in (place[x] for x in positive + unlabelled)]
@@ -92,9 +94,9 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         rest = clean[n:].mean() - prior * clean[:n].mean()
         slope = np.concatenate([-prior * p[:n] / n, p[n:] / m])
         slope = np.concatenate([-prior * (1 - p[:n]) / n, np.zeros(m)]) + slope if rest >= 0 else -slope
-        g = np.append(np.bincount(at, slope[row], len(features)) + shrink * w[:-1], slope.sum())
+        g = np.append(np.bincount(at, slope[row], len(features)) + shrink / n * w[:-1], slope.sum())
         mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
-        w -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        w -= rate * (1 - (step - 1) / steps) * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     return Model(features, w[:-1], float(w[-1]))
 
 

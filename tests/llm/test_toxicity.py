@@ -30,6 +30,22 @@ def test_learns_from_toxic_and_unlabelled_texts(spark):
     assert got[2000] == got[2001] < 0.3
 
 
+def test_learns_from_few_examples():
+    import numpy as np
+
+    rng = random.Random(4)
+
+    def text(toxic):
+        common = {rng.randrange(100, 3000) for _ in range(60)}
+        return np.array(sorted(common | ({rng.randrange(4)} if toxic else set())))
+
+    unlabelled = [text(i % 10 == 0) for i in range(600)]
+    model = fit([text(True) for _ in range(40)], unlabelled, 0.1)
+    flagged = [[1 / (1 + np.exp(-model.bias - sum(model.weight_of.get(f, 0) for f in text(toxic).tolist()))) >= 0.3 for _ in range(300)]
+               for toxic in (True, False)]
+    assert sum(flagged[0]) >= 250 and sum(flagged[1]) <= 9
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     docs, labels = spark.createDataFrame([(1, "a", "")], DOCS), spark.createDataFrame([], LABELS)
     assert abs(score(docs, train(docs, labels)).first().score - 0.001) < 1e-9
