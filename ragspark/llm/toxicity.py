@@ -64,7 +64,7 @@ class Model:
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.05,
-        shrink: float = 0.4) -> Model:
+        shrink: float = 0.2) -> Model:
     """Minimise the non-negative positive-unlabelled logistic risk with Adam over texts given as sorted features.
 
     ``shrink`` holds weights near zero as strongly as that many toxic texts would, so it
