@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragspark.functions.vectors import embedding_failure
@@ -44,16 +44,25 @@ def with_embedder(embedder, batch_size: int = 16) -> Callable[[DataFrame], DataF
     return run
 
 
+def chunk_ids(columns: list[str]) -> Column:
+    """``{doc_id}#{chunk_no}``, or ``{doc_id}#{doc_no}#{chunk_no}`` for a second or later document of the same id."""
+    only = F.concat_ws("#", "doc_id", F.col("chunk_no").cast("string"))
+    if "doc_no" not in columns:
+        return only
+    return F.when(F.coalesce("doc_no", F.lit(0)) == 0, only).otherwise(
+        F.concat_ws("#", "doc_id", F.col("doc_no").cast("string"), F.col("chunk_no").cast("string")))
+
+
 def merge_documents(store: CollectionStore, collection: str, docs: DataFrame, chunker: Callable[[DataFrame], DataFrame],
                     vectors: Callable[[DataFrame], DataFrame], unit: str = "doc_id") -> DataFrame:
     """Make the stored chunks of ``docs`` (doc_id, text, metadata) those that ``chunker`` cuts from them now.
 
-    Other documents stay as they are; one whose text is null loses its chunks. Only texts
+    Documents that share an id are told apart by a column doc_no, and replaced together. Other documents stay as they are; one whose text is null loses its chunks. Only texts
     that the chunk of that id didn't have go to ``vectors``, which adds embedding and
     error. Chunks with an error are set aside. Their document stays as it was, or with
     ``unit`` chunk_id only they do. Returns them: chunk_id, doc_id, error.
     """
-    chunks = chunker(docs).withColumn("chunk_id", F.concat_ws("#", "doc_id", F.col("chunk_no").cast("string")))
+    chunks = chunker(docs).withColumn("chunk_id", chunk_ids(docs.columns))
     new = chunks.select("chunk_id", F.struct("doc_id", "chunk_no", "text", "metadata").alias("new"))
     held = current_chunks(store, collection).join(docs.select("doc_id"), "doc_id", "left_semi")
     held = held.select("chunk_id", F.struct("doc_id", "text", "metadata", "embedding", "batch_id").alias("held"))

@@ -30,7 +30,7 @@ from ragspark.operators.commits import (
     message_text,
 )
 from ragspark.operators.embedding import DEFAULT_EMBEDDER, embed
-from ragspark.operators.merging import current_chunks, merge_documents, with_embedder, with_vanished
+from ragspark.operators.merging import chunk_ids, current_chunks, merge_documents, with_embedder, with_vanished
 from ragspark.operators.storage import first_version, materialize, write_version
 from ragspark.plans.commits import MESSAGE_COLUMNS
 from ragspark.session import run_dir
@@ -59,19 +59,9 @@ def sentence_chunker(size: int = 512, overlap: int = 50) -> Chunker:
 
 def chunk_and_embed(docs: DataFrame, chunker: Chunker, embedder=DEFAULT_EMBEDDER, batch_size: int = 16,
                     id_cols: list[str] | None = None) -> DataFrame:
-    """Chunks of ``docs`` (``doc_id``, ``text``, ``metadata`` and ``id_cols``) with vectors and chunk ids.
-
-    ``chunk_id`` is ``{doc_id}#{chunk_no}``, or ``{doc_id}#{doc_no}#{chunk_no}``
-    for a second or later document of the same id.
-    """
+    """Chunks of ``docs`` (``doc_id``, ``text``, ``metadata`` and ``id_cols``) with vectors and chunk ids."""
     id_cols = id_cols or []
-    chunks = chunker(docs.select("doc_id", *id_cols, "text", "metadata"))
-    if "doc_no" in id_cols:
-        cid = F.when(F.col("doc_no") == 0, F.concat_ws("#", "doc_id", F.col("chunk_no").cast("string"))).otherwise(
-            F.concat_ws("#", "doc_id", F.col("doc_no").cast("string"), F.col("chunk_no").cast("string")))
-    else:
-        cid = F.concat_ws("#", F.col("doc_id"), F.col("chunk_no").cast("string"))
-    chunks = chunks.withColumn("chunk_id", cid)
+    chunks = chunker(docs.select("doc_id", *id_cols, "text", "metadata")).withColumn("chunk_id", chunk_ids(id_cols))
     return embed(chunks, "text", embedder=embedder, batch_size=batch_size, key="chunk_id")
 
 
@@ -215,13 +205,18 @@ def commit_block_documents(commits: DataFrame) -> DataFrame:
 
 def index_commit_log_b(spark: SparkSession, data_dir: str, collection: str = "commit_blocks",
                        embedder=DEFAULT_EMBEDDER, store_root: str | None = None) -> DataFrame:
-    """Diff-shape commits as indented blocks, sentence chunks (512 / 50), embedded and stored."""
+    """Diff-shape commits as indented blocks, sentence chunks (512 / 50), embedded and stored.
+
+    A later run over the same store replaces the chunks of commits whose rows changed and
+    embeds only new texts; commits that the log no longer holds stay. Rows without a commit
+    id are returned but not stored.
+    """
     root = store_root or run_dir(spark, "index_commit_log_b")
     docs = materialize(commit_block_documents(read_table(spark, data_dir, "commit_log_b"))
                        .select("doc_id", "doc_no", "text", "metadata"), f"{_run_folder(root)}/documents")
-    chunks = materialize(chunk_and_embed(docs, sentence_chunker(512, 50), embedder, id_cols=["doc_no"]),
-                         f"{_run_folder(root)}/embedded")
-    write_collection(spark, CollectionStore(spark, root), chunks, collection, embedder, "cosine", 512, 50)
+    store = CollectionStore(spark, root)
+    merge_documents(store, collection, docs.filter("doc_id is not null"), sentence_chunker(512, 50), with_embedder(embedder), unit="chunk_id")
+    record_settings(spark, store, collection, embedder, "cosine", 512, 50)
     return docs
 
 
@@ -266,15 +261,24 @@ def render_records(records: DataFrame) -> DataFrame:
 
 def index_export_files(spark: SparkSession, data_dir: str, collection: str = "commit_exports",
                        embedder=DEFAULT_EMBEDDER, store_root: str | None = None) -> DataFrame:
-    """Raw JSON export files of all shapes rendered per record; unreadable files quarantined; chunks stored."""
+    """Raw JSON export files of all shapes rendered per record; unreadable files quarantined; chunks stored.
+
+    A later run over the same store embeds only changed texts and removes the chunks of
+    records and files that are gone. Those of a file that can't be read now stay. Of
+    records with the same file_id and number one is stored.
+    """
     root = store_root or run_dir(spark, "index_export_files")
+    run, store = _run_folder(root), CollectionStore(spark, root)
     files = read_table(spark, data_dir, "export_files").select("file_id", "file_name", "shape", "content")
-    materialize(unreadable_files(files), f"{_run_folder(root)}/quarantine")
-    rendered = materialize(render_records(commit_records(files)), f"{_run_folder(root)}/records")
-    docs = rendered.select(F.concat_ws("#", F.col("file_id").cast("string"), F.col("record_no").cast("string"))
-                           .alias("doc_id"), "text", "metadata")
-    chunks = materialize(chunk_and_embed(docs, token_chunker(512, 20), embedder), f"{_run_folder(root)}/embedded")
-    write_collection(spark, CollectionStore(spark, root), chunks, collection, embedder, "cosine", 512, 20)
+    unread = materialize(unreadable_files(files), f"{run}/quarantine")
+    rendered = materialize(render_records(commit_records(files)), f"{run}/records")
+    docs = rendered.filter("file_id is not null").groupBy(F.concat_ws("#", F.col("file_id").cast("string"), F.col("record_no").cast("string")).alias("doc_id")) \
+        .agg(F.min_by(F.struct("text", "metadata"), "text").alias("doc")).select("doc_id", "doc.text", "doc.metadata")
+    docs = with_vanished(store, collection, docs).withColumn("file", F.substring_index("doc_id", "#", 1))
+    unread = unread.select(F.col("file_id").cast("string").alias("file")).distinct()
+    docs = docs.join(unread, "file", "left_anti").select("doc_id", "text", "metadata")
+    merge_documents(store, collection, docs, token_chunker(512, 20), with_embedder(embedder), unit="chunk_id")
+    record_settings(spark, store, collection, embedder, "cosine", 512, 20)
     return rendered
 
 

@@ -70,3 +70,45 @@ def test_an_updated_index_equals_a_new_one(spark, sf0001):
         assert sorted(map(str, updated.filter("change <> 'removed'").select(*columns).collect())) == sorted(map(str, whole.select(*columns).collect()))
         changes[since] = {r.change for r in updated.select("change").distinct().collect()}
     assert changes["2000-01-01"] == {"new"} and changes["2100-01-01"] == {"kept"} and {"new", "kept"} <= changes[middle]
+
+
+def test_changed_diff_commits_replace_their_chunks(spark, tmp_path):
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    root, embedder = str(tmp_path / "store"), counting_embedder(sent)
+
+    def index(name, *rows):  # commits made up for the test: id, message, day of export
+        for file in sent.iterdir():
+            file.unlink()
+        table = spark.createDataFrame([(c, m, d) for c, m, d in rows], "commit string, message string, day int").selectExpr(
+            "commit", "'Ann' author", "'2024-01-01' date", "message", "'+x' changes", "'{}' stats", "'f' source_file",
+            "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, day) exported_at")
+        table.write.parquet(str(tmp_path / name / "commit_log_b.parquet"))
+        indexing.index_commit_log_b(spark, str(tmp_path / name), embedder=embedder, store_root=root)
+        chunks = _texts(indexing.stored_chunks(spark, root, "commit_blocks"))
+        return {i: t.split("Message:")[1].split()[0] for i, t in chunks.items()}, len(list(sent.iterdir()))
+
+    first = [("a", "one", 1), ("a", "two", 2), ("a", "two", 2), ("b", "same", 1), (None, "lost", 1)]
+    assert index("first", *first) == ({"a#0": "one", "a#1#0": "two", "b#0": "same"}, 3)
+    assert index("again", *first) == ({"a#0": "one", "a#1#0": "two", "b#0": "same"}, 0)
+    assert index("later", ("a", "three", 3), ("c", "new", 3)) == ({"a#0": "three", "b#0": "same", "c#0": "new"}, 2)
+
+
+def test_the_index_follows_export_files(spark, tmp_path):
+    import json
+
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    root, embedder = str(tmp_path / "store"), counting_embedder(sent)
+
+    def index(name, files):  # export files made up for the test: messages of each, or None for a truncated file
+        for file in sent.iterdir():
+            file.unlink()
+        rows = [(i, f"{i}.json", "C", "[{" if m is None else json.dumps([{"commit_hash": f"h{x}", "message": x} for x in m])) for i, m in files.items()]
+        spark.createDataFrame(rows, "file_id long, file_name string, shape string, content string").write.parquet(str(tmp_path / name / "export_files.parquet"))
+        indexing.index_export_files(spark, str(tmp_path / name), embedder=embedder, store_root=root)
+        return _texts(indexing.stored_chunks(spark, root, "commit_exports")), len(list(sent.iterdir()))
+
+    assert index("first", {1: ["x", "y"], 2: ["z"], 3: ["w"]}) == ({"1#0#0": "x", "1#1#0": "y", "2#0#0": "z", "3#0#0": "w"}, 4)
+    # A record is changed and one gone, a file can't be read for now, and another is gone.
+    assert index("later", {1: ["new"], 2: None}) == ({"1#0#0": "new", "2#0#0": "z"}, 1)
