@@ -118,3 +118,24 @@ def test_questions_in_several_blocks_get_the_same_hits(spark, sf001):
     found = [sorted(map(tuple, nearest(query_vectors(spark, sf001), entries(spark, sf001, ["collection", "chunk_id", "embedding"]),
                                        entry_cols=["collection"], max_broadcast_bytes=size).collect())) for size in (1 << 28, 4000)]
     assert found[0] == found[1] != []
+
+
+def test_questions_never_pass_through_the_driver(spark, sf001, monkeypatch):
+    def refuse(self):
+        raise AssertionError("fetched whole")
+
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", refuse)
+    assert ret.score_pairs(spark, sf001).count() > ret.retrieve_top_k(spark, sf001).count() > 0
+
+
+def test_a_task_returns_pairs_of_small_blocks(spark):
+    from ragspark.operators.retrieval import ALL_PAIRS, score_all
+    from pyspark.sql import functions as F
+
+    rows = spark.range(1500).select(F.col("id").cast("string").alias("query_id"), F.lit("c").alias("collection"), F.lit("ip").alias("metric"),
+                                    F.lit(2).alias("dimension"), F.array(F.col("id").cast("float"), F.lit(1.0).cast("float")).alias("embedding"))
+    pairs = score_all(rows, rows.withColumnRenamed("query_id", "chunk_id"))
+    sizes = [r.n for r in pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 1500 ** 2 and len(sizes) > 1
+    assert pairs.filter("score != cast(query_id as double) * cast(chunk_id as double) + 1").count() == 0
+    assert ALL_PAIRS < 1500 ** 2
