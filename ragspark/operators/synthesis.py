@@ -1,16 +1,19 @@
 """Answer synthesis over several prompts per question: compact folding, refine and tree summaries.
 
 These modes are sequential within one question (each step needs the answer
-of the one before), so each question's few packs or hits are folded by a
-grouped pandas function; Spark spreads the questions. A generator is any
+of the one before), so each question's few packs or hits are listed in its row
+and folded there; Spark spreads the questions. A generator is any
 callable ``prompt -> answer text``; a step that raises leaves the question
 with a null response and an error, never failing the job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ragspark.operators.generation import extractive_answer
 from ragspark.session import share_package
@@ -37,15 +40,39 @@ class ExtractiveGenerator:
 DEFAULT_GENERATOR = ExtractiveGenerator()
 
 
-def _run(query_id, steps, generator) -> pd.DataFrame:
-    answer, error = None, None
-    try:
-        for step in steps:
-            answer = generator(step(answer))
-    except Exception as exc:
-        answer, error = None, f"{type(exc).__name__}: {exc}"
-    return pd.DataFrame({"query_id": [query_id], "response": [answer], "error": [error],
-                         "steps": pd.array([len(steps)], dtype="int32")})
+def _answers(rows: DataFrame, order: str, text: str, answer: Callable[[str, list[str]], tuple[str, int]], failed: int | None) -> DataFrame:
+    """``answer(question, texts)`` of every question, with its texts by ``order``: the answer and the number of calls.
+
+    A question whose answer fails counts ``failed`` calls, by default one per text.
+    """
+    share_package(rows.sparkSession)
+    parts = rows.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct(order, text, "question"))).alias("parts"))
+    asked = parts.select("query_id", F.col("parts")[0]["question"].alias("question"), F.col(f"parts.{text}").alias("texts"))
+
+    def answered(batches):
+        for pdf in batches:
+            out = []
+            for question, texts in zip(pdf["question"], pdf["texts"]):
+                try:
+                    response, calls = answer(question, list(texts))
+                    out.append((response, None, calls))
+                except Exception as exc:
+                    out.append((None, f"{type(exc).__name__}: {exc}", len(texts) if failed is None else failed))
+            made = pd.DataFrame(out, columns=["response", "error", "steps"]).astype({"steps": "int32"})
+            yield pd.concat([pdf[["query_id"]].reset_index(drop=True), made], axis=1)
+
+    return asked.mapInPandas(answered, RESULT_SCHEMA)
+
+
+def _one_by_one(generator) -> Callable[[str, list[str]], tuple[str, int]]:
+    """The first text is answered alone, each later one with the answer so far placed before it."""
+    def answer(question: str, texts: list[str]) -> tuple[str, int]:
+        so_far = None
+        for text in texts:
+            so_far = generator(template(text if so_far is None else f"{so_far}\n\n{text}", question))
+        return so_far, len(texts)
+
+    return answer
 
 
 def fold_packs(packs: DataFrame, generator=DEFAULT_GENERATOR) -> DataFrame:
@@ -54,56 +81,26 @@ def fold_packs(packs: DataFrame, generator=DEFAULT_GENERATOR) -> DataFrame:
     The first pack is answered alone; each later pack is answered with the
     answer so far placed before its context.
     """
-    share_package(packs.sparkSession)
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pack_no")
-        question = pdf["question"].iloc[0]
-
-        def step_for(context):
-            return lambda prev: template(context if prev is None else f"{prev}\n\n{context}", question)
-
-        return _run(pdf["query_id"].iloc[0], [step_for(c) for c in pdf["context"]], generator)
-
-    return packs.select("query_id", "question", "pack_no", "context").groupBy("query_id").applyInPandas(fold, RESULT_SCHEMA)
+    return _answers(packs, "pack_no", "context", _one_by_one(generator), None)
 
 
 def refine(hits: DataFrame, generator=DEFAULT_GENERATOR) -> DataFrame:
     """A first answer from the top hit, then one refinement per further hit in rank order."""
-    share_package(hits.sparkSession)
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("rank")
-        question = pdf["question"].iloc[0]
-
-        def step_for(text):
-            return lambda prev: template(text if prev is None else f"{prev}\n\n{text}", question)
-
-        return _run(pdf["query_id"].iloc[0], [step_for(t) for t in pdf["text"]], generator)
-
-    return hits.select("query_id", "question", "rank", "text").groupBy("query_id").applyInPandas(fold, RESULT_SCHEMA)
+    return _answers(hits, "rank", "text", _one_by_one(generator), None)
 
 
 def tree_summarize(hits: DataFrame, generator=DEFAULT_GENERATOR, fan_in: int = 2) -> DataFrame:
     """Hits summarized in groups of ``fan_in``, then summaries of summaries until one remains."""
-    share_package(hits.sparkSession)
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("rank")
-        question, query_id = pdf["question"].iloc[0], pdf["query_id"].iloc[0]
-        level = list(pdf["text"])
+    def answer(question: str, level: list[str]) -> tuple[str, int]:
         calls = 0
-        try:
-            while True:
-                groups = [level[i:i + fan_in] for i in range(0, len(level), fan_in)]
-                level = [generator(template("\n\n".join(g), question)) for g in groups]
-                calls += len(groups)
-                if len(level) == 1:
-                    break
-            answer, error = level[0], None
-        except Exception as exc:
-            answer, error = None, f"{type(exc).__name__}: {exc}"
-        return pd.DataFrame({"query_id": [query_id], "response": [answer], "error": [error],
-                             "steps": pd.array([calls], dtype="int32")})
-
-    return hits.select("query_id", "question", "rank", "text").groupBy("query_id").applyInPandas(fold, RESULT_SCHEMA)
+        while True:
+            groups = [level[i:i + fan_in] for i in range(0, len(level), fan_in)]
+            level = [generator(template("\n\n".join(g), question)) for g in groups]
+            calls += len(groups)
+            if len(level) == 1:
+                return level[0], calls
+
+    return _answers(hits, "rank", "text", answer, 0)
