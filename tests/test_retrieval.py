@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from compare import assert_matches_sql, duck
+from ragspark.operators.retrieval import _block_scorer
 from ragspark.plans import collections as colls
 from ragspark.plans import retrieval as ret
 
@@ -139,3 +143,23 @@ def test_a_task_returns_pairs_of_small_blocks(spark):
     assert sum(sizes) == 1500 ** 2 and len(sizes) > 1
     assert pairs.filter("score != cast(query_id as double) * cast(chunk_id as double) + 1").count() == 0
     assert ALL_PAIRS < 1500 ** 2
+
+
+@pytest.mark.parametrize("metric", ["cosine", "l2", "ip"])
+def test_scoring_a_block_takes_a_few_times_its_vectors(metric):
+    n, dim = 60_000, 64
+    vectors = np.random.default_rng(0).normal(size=(n, dim)).astype(np.float32)
+    column = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), dim).cast(pa.list_(pa.float32()))
+    entries = pa.table({"chunk_id": range(n), "embedding": column})
+    questions = pa.table({"_qid": range(500), "metric": [metric] * 500, "embedding": column.slice(0, 500)})
+    schema = pa.schema([("_qid", pa.int64()), ("chunk_id", pa.int64()), ("score", pa.float64()), ("_primary", pa.float64())])
+    score = _block_scorer(["chunk_id"], ["chunk_id"], 1, 12, schema)
+    tracemalloc.start()
+    try:
+        found = score(questions, entries)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * vectors.nbytes
+    if metric != "ip":
+        assert found["chunk_id"].to_pylist() == list(range(500))
