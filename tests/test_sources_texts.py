@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_matches_sql
+from ragspark.functions import hashing
 from ragspark.functions.text import TOKEN_RE
 from ragspark.operators.chunking import pack_sentences, window_count
 from ragspark.plans import sources, texts
@@ -91,3 +92,11 @@ def test_sentence_laws_long_sentence():
     content = "Short one. " + " ".join(f"x{i}" for i in range(1200)) + ". Tail here!\n\nNext part"
     _check_sentence_laws(content, 512, 50)
     _check_sentence_laws(content, 20, 5)
+
+
+def test_a_token_is_hashed_once_for_all_batches(monkeypatch):
+    hashed, md5 = [], hashing.hashlib.md5
+    monkeypatch.setattr(hashing.hashlib, "md5", lambda data: hashed.append(data) or md5(data))
+    first, second = (hashing.hash_embed(["onlyhere twice onlyhere", None]) for _ in range(2))
+    assert (first == second).all()
+    assert hashed.count(b"onlyhere") == 1

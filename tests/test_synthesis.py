@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ragspark.operators.synthesis import fold_packs, refine, tree_summarize
+from ragspark.operators.chunking import sentence_spans
+from ragspark.operators.generation import SENTENCE_GAP_RE, extractive_answer
+from ragspark.operators.synthesis import fold_packs, refine, template, tree_summarize
 
 
 def test_questions_are_answered_in_rows_not_in_groups_of_their_own(spark, capsys):
@@ -19,3 +21,13 @@ def test_questions_are_answered_in_rows_not_in_groups_of_their_own(spark, capsys
         assert sorted(map(tuple, made.collect())) == [("a", "x+y+z", None, 3), ("b", None, failed, steps)]
         made.explain()
         assert "FlatMapGroups" not in capsys.readouterr().out
+
+
+def test_sentences_of_an_answer_are_told_apart_without_a_span_for_every_token():
+    context = "  One fish.Two  \u2003fish! red\n \nBlue FISH swims\nfar\n\n\n"
+    toks, sentences = sentence_spans(context)
+    expected = [context[toks[a][0]:toks[b][1]] for a, b in sentences]
+    assert expected == ["One fish.Two  \u2003fish!", "red", "Blue FISH swims\nfar"]
+    assert [s.strip() for s in SENTENCE_GAP_RE.split(context) if s.strip()] == expected
+    assert extractive_answer(template(context, "which fish swims")) == expected[2]
+    assert extractive_answer(template(context, "nothing shared")) == expected[0]
