@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from compare import assert_matches_sql, duck
+from ragspark.operators import retrieval as search
 from ragspark.operators.retrieval import _block_scorer
 from ragspark.plans import collections as colls
 from ragspark.plans import retrieval as ret
@@ -163,3 +164,14 @@ def test_scoring_a_block_takes_a_few_times_its_vectors(metric):
     assert peak < 6 * vectors.nbytes
     if metric != "ip":
         assert found["chunk_id"].to_pylist() == list(range(500))
+
+
+def test_questions_are_split_as_well_as_entries(spark, monkeypatch):
+    monkeypatch.setattr(search, "PAIRS", 1)
+    rows = [(i, [float(i), 1.0]) for i in range(400)]
+    entries = spark.createDataFrame(rows, "id long, embedding array<float>")
+    questions = entries.selectExpr("id AS query_id", "'l2' AS metric", "2 AS dimension", "embedding")
+    found = search._search(questions, entries, 1, "query_id", None, ["id"], ["id"], 12, 1 << 20).collect()
+    # Each block of entries gives every question a candidate.
+    assert len(found) <= 400 * ((4 * spark.sparkContext.defaultParallelism) ** 0.5 + 2)
+    assert {r.query_id for r in found if r.score == 0 and r.id == r.query_id} == set(range(400))
