@@ -175,3 +175,17 @@ def test_questions_are_split_as_well_as_entries(spark, monkeypatch):
     # Each block of entries gives every question a candidate.
     assert len(found) <= 400 * ((4 * spark.sparkContext.defaultParallelism) ** 0.5 + 2)
     assert {r.query_id for r in found if r.score == 0 and r.id == r.query_id} == set(range(400))
+
+
+@pytest.mark.parametrize("k", [1, 3, 40])
+@pytest.mark.parametrize("n", [7, 130, 5000])
+def test_only_the_highest_products_are_ranked(k, n, monkeypatch):
+    rng = np.random.default_rng(n)
+    E, Q = (rng.integers(-3, 4, size=(size, 6)).astype(np.float32) for size in (n, 300))  # small whole numbers: many ties
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(search.np, "partition", lambda a, *args, **more: ranked.append(a.size) or partition(a, *args, **more))
+    qi, ei, _ = search._nearest_pairs(Q, E, "ip", k, 12, None, None)
+    nearest = np.argsort(-(Q.astype(float) @ E.T.astype(float)), axis=1, kind="stable")[:, :k]
+    assert qi.tolist() == np.repeat(np.arange(300), nearest.shape[1]).tolist() and ei.tolist() == nearest.ravel().tolist()
+    if n == 5000:
+        assert sum(ranked) < Q.shape[0] * n / 8 * max(1, k / 4)
